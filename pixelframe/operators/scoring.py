@@ -136,14 +136,18 @@ def usable_images(valid: DataFrame, params: dict[str, np.ndarray]) -> DataFrame:
     return valid.where((F.col("height") >= side) & (F.col("width") >= side))
 
 
-def score_images(valid: DataFrame, params: dict[str, np.ndarray]) -> DataFrame:
-    """Logits and predicted class of every image under the full network."""
+def score_images(valid: DataFrame, params: dict[str, np.ndarray],
+                 extra: tuple[str, ...] = ()) -> DataFrame:
+    """Logits and predicted class of every image under the full network.
+
+    ``extra`` names input columns to carry through to the output.
+    """
     if network.block_numbers(params):
         run = _network_udf(params, valid.sparkSession, "logits")
         logits = run("pixels", "height", "width")
     else:
         logits = _logits_col(params)
-    scored = valid.select("image_id", "split", "label", logits.alias("logits"))
+    scored = valid.select("image_id", "split", "label", *extra, logits.alias("logits"))
     return scored.withColumn("prediction", argmax("logits"))
 
 

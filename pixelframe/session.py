@@ -72,3 +72,30 @@ def cut_lineage(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
+
+    Equivalent to submitting with ``--py-files``: zips the installed package
+    once per session and registers it with ``addPyFile``.  Not needed where
+    the package is installed on every executor.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_pixelframe_shipped", False):
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="pixelframe-pkg-")
+    archive = os.path.join(folder, "pixelframe.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(dirpath, name)
+                    zf.write(full, os.path.join("pixelframe", os.path.relpath(full, root)))
+    sc.addPyFile(archive)
+    sc._pixelframe_shipped = True

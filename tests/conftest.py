@@ -21,8 +21,14 @@ def data_root() -> str:
     return root
 
 
+REPO_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers import the package from the repository checkout.
+    paths = [REPO_ROOT] + [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    os.environ["PYTHONPATH"] = os.pathsep.join(paths)
     scratch = tempfile.mkdtemp(prefix="pixelframe-tests-")
     session = (SparkSession.builder.master("local[*]")
                .appName("pixelframe-tests")
