@@ -86,8 +86,15 @@ SELECT image_id,
          1.0 / (1.0 + exp(-(gw[3 * l + 1] * m[1] + gw[3 * l + 2] * m[2] + gw[3 * l + 3] * m[3] + gb[l + 1])))) AS gates
 FROM means, w, b"""
 
-EVALUATE_MODEL_SQL = f"""WITH {HEAD_LOGITS_SQL.replace('WITH ', '', 1).replace(
-    'SELECT image_id,', 'lg AS (SELECT image_id, split, label,').replace('FROM means, w, b', 'FROM means, w, b)')},
+EVALUATE_MODEL_SQL = f"""WITH {MEANS_SQL},
+w AS (SELECT values AS hw FROM model_params WHERE model_id = 'mdl-head-rgb' AND name = 'head.weight' LIMIT 1),
+b AS (SELECT values AS hb FROM model_params WHERE model_id = 'mdl-head-rgb' AND name = 'head.bias' LIMIT 1),
+lg AS (
+  SELECT split, label,
+         list_transform(range(10), lambda k:
+           hw[3 * k + 1] * m[1] + hw[3 * k + 2] * m[2] + hw[3 * k + 3] * m[3] + hb[k + 1]) AS logits
+  FROM means, w, b
+),
 sc AS (
   SELECT split, label, logits,
          (list_position(logits, list_max(logits)) - 1) AS prediction,
