@@ -15,17 +15,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
-    """One row per ``keys``: the row with the largest ``order_col``."""
-    others = [c for c in df.columns if c not in keys and c != order_col]
-    packed = F.struct(F.col(order_col).alias("__ord"),
-                      *[F.col(c) for c in others]).alias("__row")
-    agg = df.groupBy(*keys).agg(F.max(packed).alias("__row"))
-    return agg.select(*keys, *[F.col("__row")[c].alias(c) for c in others],
-                      F.col("__row.__ord").alias(order_col)).select(*df.columns)
-
+def latest_per_key(df: DataFrame, keys: list[str], order_col: str,
+                   tie_col: str | None = None) -> DataFrame:
+    """One row per ``keys``: the row with the largest ``order_col``.
 
-def count_repeats(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key: total rows, distinct rows (exact repeats counted once)."""
-    distinct_rows = df.distinct()
-    return distinct_rows.groupBy(*keys).agg(F.count("*").alias("distinct_rows"))
+    ``tie_col`` (optional) decides between rows sharing the largest
+    ``order_col`` before any other column does, and is dropped afterwards.
+    """
+    others = [c for c in df.columns if c not in keys and c not in (order_col, tie_col)]
+    lead = [F.col(order_col).alias("__ord")] + ([F.col(tie_col).alias("__tie")] if tie_col else [])
+    packed = F.struct(*lead, *[F.col(c) for c in others]).alias("__row")
+    agg = df.groupBy(*keys).agg(F.max(packed).alias("__row"))
+    out = agg.select(*keys, *[F.col("__row")[c].alias(c) for c in others],
+                     F.col("__row.__ord").alias(order_col))
+    return out.select(*[c for c in df.columns if c != tie_col])

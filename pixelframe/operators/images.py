@@ -46,34 +46,51 @@ def current_images(images: DataFrame) -> DataFrame:
     return latest_per_key(images.select(*IMAGE_COLUMNS), ["image_id"], "ingested_at")
 
 
-def checked_images(images: DataFrame) -> DataFrame:
-    """Current rows with a ``reason`` column (null when valid)."""
-    return current_images(images).withColumn("reason", invalid_reason())
+def checked_images(images: DataFrame, columns=None) -> DataFrame:
+    """Current rows with a ``reason`` column (null when valid).
+
+    Validity is a property of a single row, so ``reason`` is computed before
+    the shuffle, and only ``columns`` (default: all image columns) travel
+    through it.  A job that does not need pixels therefore never shuffles
+    them.
+    """
+    chosen = IMAGE_COLUMNS if columns is None else columns
+    wanted = [c for c in chosen if c not in ("image_id", "ingested_at")]
+    # A hash of the whole row breaks ties on ingested_at the same way whichever
+    # columns a job carries.
+    tie = F.xxhash64(*[F.col(c) for c in IMAGE_COLUMNS]).alias("__tie")
+    pre = images.select("image_id", "ingested_at", *wanted, invalid_reason().alias("reason"), tie)
+    return latest_per_key(pre, ["image_id"], "ingested_at", tie_col="__tie")
 
 
 def valid_rows(checked: DataFrame) -> DataFrame:
-    return (checked.where(F.col("reason").isNull())
-            .withColumn("split", normalised_split("split"))
-            .select(*IMAGE_COLUMNS))
+    out = checked.where(F.col("reason").isNull()).drop("reason")
+    if "split" in out.columns:
+        out = out.withColumn("split", normalised_split("split"))
+    return out
 
 
 def quarantined_rows(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull())
 
 
-def current_valid_images(images: DataFrame) -> DataFrame:
+def current_valid_images(images: DataFrame, columns=None) -> DataFrame:
     """One row per image id whose current row passes the schema checks.
 
     ``split`` is normalised to ``train`` or ``test``; all other columns are as
-    stored.  Older rows never make an image valid.
+    stored.  Older rows never make an image valid.  ``columns`` limits the
+    output (and the shuffle) to the columns a job needs; ``image_id`` and
+    ``ingested_at`` are always kept.
     """
-    return valid_rows(checked_images(images))
+    out = valid_rows(checked_images(images, columns))
+    order = ["image_id"] + [c for c in IMAGE_COLUMNS if c in out.columns and c != "image_id"]
+    return out.select(*order)
 
 
 def validate_images(images: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(current valid images, quarantine with a reason per rejected id)."""
     checked = checked_images(images)
-    return valid_rows(checked), quarantined_rows(checked)
+    return valid_rows(checked).select(*IMAGE_COLUMNS), quarantined_rows(checked)
 
 
 def select_split(valid: DataFrame, split: str = "train") -> DataFrame:

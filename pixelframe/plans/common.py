@@ -9,13 +9,17 @@ from pixelframe.operators import images as image_ops
 from pixelframe.sources import tables
 
 
-def valid_images(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current valid images of the image table in ``tables_dir``."""
-    return image_ops.current_valid_images(tables.images(spark, tables_dir))
+def valid_images(spark: SparkSession, tables_dir: str, columns=None) -> DataFrame:
+    """Current valid images of the image table in ``tables_dir``.
 
+    ``columns`` names the image columns the caller needs (default: all).
+    """
+    return image_ops.current_valid_images(tables.images(spark, tables_dir), columns)
 
-def labelled_train(spark: SparkSession, tables_dir: str) -> DataFrame:
-    v = valid_images(spark, tables_dir)
+
+def labelled_train(spark: SparkSession, tables_dir: str, columns=None) -> DataFrame:
+    cols = None if columns is None else list(dict.fromkeys([*columns, "split", "label"]))
+    v = valid_images(spark, tables_dir, cols)
     return v.where((F.col("split") == "train") & F.col("label").isNotNull())
 
 

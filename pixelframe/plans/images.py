@@ -30,10 +30,13 @@ def validate_images(spark: SparkSession, tables_dir: str, out_dir: str | None =
     Quarantined ids carry the first failed check as ``reason``.
     """
     out_dir = out_dir or shared_dir(spark, "validate_images", unique=True)
-    valid, quarantine = image_ops.validate_images(tables.images(spark, tables_dir))
-    valid.write.mode("overwrite").parquet(posixpath.join(out_dir, "images"))
-    quarantine.write.mode("overwrite").parquet(posixpath.join(out_dir, "quarantine"))
-    return spark.read.parquet(posixpath.join(out_dir, "images"))
+    checked = image_ops.checked_images(tables.images(spark, tables_dir))
+    # One pass writes both outcomes; the status folder tells them apart.
+    split = F.when(F.col("reason").isNull(), image_ops.normalised_split("split")).otherwise(F.col("split"))
+    (checked.withColumn("split", split)
+     .withColumn("status", F.when(F.col("reason").isNull(), "valid").otherwise("quarantine"))
+     .write.partitionBy("status").parquet(out_dir))
+    return spark.read.parquet(posixpath.join(out_dir, "status=valid")).select(*image_ops.IMAGE_COLUMNS)
 
 
 VALIDATE_IMAGES_SQL = f"WITH {VALID_IMAGES_SQL} SELECT * FROM valid"
@@ -47,7 +50,8 @@ SELECT_SPLIT_SQL = f"WITH {VALID_IMAGES_SQL} SELECT * FROM valid WHERE split = '
 
 
 def profile_images(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return image_ops.profile_images(valid_images(spark, tables_dir))
+    cols = ["split", "label", "channels", "height", "width"]
+    return image_ops.profile_images(valid_images(spark, tables_dir, cols))
 
 
 PROFILE_IMAGES_SQL = f"""WITH {VALID_IMAGES_SQL}
@@ -139,7 +143,7 @@ FROM cum, qs WHERE c >= q * n GROUP BY channel, q"""
 
 def shuffled_batches(spark: SparkSession, tables_dir: str, seed: int = 42, epoch: int = 1,
                      size: int = 50) -> DataFrame:
-    train = labelled_train(spark, tables_dir).select("image_id")
+    train = labelled_train(spark, tables_dir, []).select("image_id")
     return batching.shuffled_batches(train, seed, epoch, size).select(
         "image_id", "batch_id", "batch_pos")
 
@@ -157,7 +161,7 @@ SELECT image_id, (r // 50)::BIGINT AS batch_id, (r % 50)::INTEGER AS batch_pos F
 
 def ordered_batches(spark: SparkSession, tables_dir: str, split: str = "test",
                     size: int = 50) -> DataFrame:
-    rows = image_ops.select_split(valid_images(spark, tables_dir), split).select("image_id")
+    rows = image_ops.select_split(valid_images(spark, tables_dir, ["split"]), split).select("image_id")
     return batching.ordered_batches(rows, size).select("image_id", "batch_id", "batch_pos")
 
 
@@ -169,7 +173,8 @@ SELECT image_id, (r // 50)::BIGINT AS batch_id, (r % 50)::INTEGER AS batch_pos F
 
 def first_batch(spark: SparkSession, tables_dir: str, seed: int = 42, epoch: int = 1,
                 size: int = 50) -> DataFrame:
-    train = labelled_train(spark, tables_dir).select("image_id", "label", "channels", "height", "width")
+    cols = ["label", "channels", "height", "width"]
+    train = labelled_train(spark, tables_dir, cols).select("image_id", *cols)
     return batching.first_batch(train, seed, epoch, size).select(
         "image_id", "batch_pos", "label", "channels", "height", "width")
 

@@ -32,7 +32,7 @@ def cross_entropy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def evaluate_metric(spark: SparkSession, tables_dir: str) -> DataFrame:
     return o.evaluate_metric(o.valid_outputs(_outputs(spark, tables_dir)),
-                             valid_images(spark, tables_dir))
+                             valid_images(spark, tables_dir, ["split"]))
 
 
 def per_class_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,12 +59,12 @@ def model_agreement(spark: SparkSession, tables_dir: str, model_a: str = "ext-a"
 
 def evaluate_with_current_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return o.evaluate_with_current_labels(o.scored_outputs(_outputs(spark, tables_dir)),
-                                          valid_images(spark, tables_dir))
+                                          valid_images(spark, tables_dir, ["label", "source"]))
 
 
 def accuracy_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return o.accuracy_by_source(o.scored_outputs(_outputs(spark, tables_dir)),
-                                valid_images(spark, tables_dir))
+                                valid_images(spark, tables_dir, ["label", "source"]))
 
 
 # Reference SQL (DuckDB dialect).

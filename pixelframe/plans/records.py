@@ -24,11 +24,12 @@ def ingest_record_files(spark: SparkSession, tables_dir: str, out_dir: str | Non
     status report (truncated and empty files yield no rows).
     """
     out_dir = out_dir or shared_dir(spark, "ingest_record_files", unique=True)
-    parts = rf.ingest_records(tables.record_files(spark, tables_dir))
-    parts["files"].write.mode("overwrite").parquet(posixpath.join(out_dir, "files"))
-    parts["quarantine"].write.mode("overwrite").parquet(posixpath.join(out_dir, "quarantine"))
-    parts["images"].write.mode("overwrite").parquet(posixpath.join(out_dir, "images"))
-    return spark.read.parquet(posixpath.join(out_dir, "images")).select(*INGEST_COLUMNS)
+    listing = tables.record_files(spark, tables_dir)
+    parts = rf.ingest_records(listing)
+    parts["files"].write.parquet(posixpath.join(out_dir, "files"))
+    # Accepted and quarantined records come from one pass over the files.
+    rf.cut_with_status(listing).write.partitionBy("status").parquet(posixpath.join(out_dir, "records"))
+    return spark.read.parquet(posixpath.join(out_dir, "records", "status=accepted")).select(*INGEST_COLUMNS)
 
 
 def export_record_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -121,6 +121,24 @@ def ingest_records(files: DataFrame, file_key: Column | None = None) -> dict[str
     return {"images": images, "quarantine": quarantine, "files": files_report}
 
 
+def cut_with_status(files: DataFrame, file_key: Column | None = None) -> DataFrame:
+    """Every record of every accepted file with ``status`` ``accepted`` or ``label_byte``.
+
+    Quarantined records keep their label byte and carry no pixels.
+    """
+    accepted = record_file_status(files).where(F.col("status") == "ok").drop("status")
+    if file_key is None:
+        accepted = file_ranks(accepted)
+        file_key = F.col("__rank")
+    records = cut_records(accepted, file_key)
+    good = F.col("label") < NUM_CLASSES
+    return records.select(
+        "path", "record_index", "image_id", "label",
+        F.lit(CHANNELS).alias("channels"), F.lit(SIDE).alias("height"), F.lit(SIDE).alias("width"),
+        F.when(good, _bytes_to_pixels("__rec")).alias("pixels"),
+        F.when(good, "accepted").otherwise("label_byte").alias("status"))
+
+
 def export_records(valid: DataFrame, records_per_file: int = RECORDS_PER_FILE) -> DataFrame:
     """Lay labelled 3x32x32 images out as records of per-split numbered files.
 
