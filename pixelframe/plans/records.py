@@ -60,3 +60,15 @@ def scoring_per_file(scored: DataFrame) -> DataFrame:
         F.avg(cross_entropy()).alias("mean_loss")).select(
         "path", "records", "correct", (F.col("correct") / F.col("records")).alias("accuracy"),
         "mean_loss")
+
+
+def scan_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read landed record files as image rows, without writing anything.
+
+    The read side of ingest: every record of every complete .bin file with a
+    label byte of 0-9, as (image_id, path, record_index, label, channels,
+    height, width, pixels).
+    """
+    images = rf.ingest_records(tables.record_files(spark, tables_dir))["images"]
+    return images.select("image_id", "path", "record_index", "label", "channels", "height",
+                         "width", "pixels")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import math
 
+import numpy as np
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -120,3 +122,32 @@ def test_running_stats_many_batches_match_the_fold(spark):
         rv = rv if v is None else 0.9 * rv + 0.1 * v
         assert got[b][0] == pytest.approx(rm, rel=1e-9, abs=1e-12)
         assert got[b][1] == pytest.approx(rv, rel=1e-9, abs=1e-12)
+
+
+def test_loss_percentiles_respect_the_rank_bound(spark, odd):
+    from pixelframe.plans import history
+
+    got = history.approx_loss_percentiles(spark, odd).collect()
+    clean = history.h.clean_losses(history.tables.loss_history(spark, odd)).toPandas()
+    finite = clean[np.isfinite(clean["loss"].astype(float))]
+    assert got
+    for r in got:
+        values = finite.loc[finite["run_id"] == r["run_id"], "loss"].to_numpy(dtype=float)
+        n = len(values)
+        assert (values <= r["loss"]).sum() >= (r["q"] - 0.01) * n
+        assert (values >= r["loss"]).sum() >= (1 - r["q"] - 0.01) * n
+    runs_with_values = set(finite["run_id"])
+    assert {r["run_id"] for r in got} == runs_with_values
+    assert len(got) == 3 * len(runs_with_values)
+
+
+def test_pixel_quantiles_respect_the_rank_bound(spark, sf001):
+    from pixelframe.plans import images
+
+    got = images.approx_pixel_quantiles(spark, sf001).collect()
+    valid = images.valid_images(spark, sf001).toPandas()
+    for r in got:
+        vals = np.concatenate([np.asarray(p).reshape(3, -1)[r["channel"]] for p in valid["pixels"]])
+        n = len(vals)
+        assert (vals <= r["value"]).sum() >= (r["q"] - 0.01) * n
+        assert (vals >= r["value"]).sum() >= (1 - r["q"] - 0.01) * n
