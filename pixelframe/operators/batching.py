@@ -67,27 +67,33 @@ def shuffled_batches(train: DataFrame, seed: int = 42, epoch: int = 1,
     return with_batches(ranked.drop("__key"), size)
 
 
-def id_range_bucket(df: DataFrame, col: str = "image_id", buckets: int = ID_BUCKETS) -> Column:
-    """A bucket number monotone in ``col`` from its approximate quantiles.
-
-    The boundaries are computed once (one aggregation pass) and baked into
-    the plan as literals, so recomputation after a lost executor buckets rows
-    identically.
+def with_id_range_bucket(df: DataFrame, col: str = "image_id", buckets: int = ID_BUCKETS,
+                         out: str = "__bucket") -> DataFrame:
+    """Add a bucket number monotone in ``col``, from its approximate quantiles.
+
+    The boundaries are computed once (one aggregation pass) and fixed in the
+    plan, so recomputation after a lost executor buckets rows identically.
+    Rows are placed by binary search (``Bucketizer``) on the value cast to
+    double; the cast is monotone, so bucket order follows ``col`` order and
+    the exact rank inside a bucket still uses ``col`` itself.
     """
+    from pyspark.ml.feature import Bucketizer
+
     probs = [i / buckets for i in range(1, buckets)]
     row = df.agg(F.percentile_approx(col, probs, 10 * buckets).alias("b")).first()
-    bounds = sorted(set(row["b"] or []))
-    if not bounds:
-        return F.lit(0)
-    arr = F.array(*[F.lit(int(b)).cast("bigint") for b in bounds])
-    # Number of boundaries <= value; a lambda over at most `buckets` literals.
-    return F.size(F.filter(arr, lambda b: b <= F.col(col)))
+    # Bucketizer needs three splits at least; one middle split serves empty input.
+    bounds = sorted({float(b) for b in (row["b"] or [])}) or [0.0]
+    splits = [float("-inf")] + bounds + [float("inf")]
+    keyed = df.withColumn("__as_double", F.col(col).cast("double"))
+    placed = Bucketizer(splits=splits, inputCol="__as_double", outputCol=out,
+                        handleInvalid="keep").transform(keyed)
+    return placed.drop("__as_double")
 
 
 def ordered_batches(rows: DataFrame, size: int = DEFAULT_SIZE) -> DataFrame:
     """Cut rows into batches in ``image_id`` order.  All input columns are kept."""
-    bucket = id_range_bucket(rows)
-    ranked = rank_within_buckets(rows, bucket, [F.col("image_id")])
+    placed = with_id_range_bucket(rows, out="__range")
+    ranked = rank_within_buckets(placed, F.col("__range"), [F.col("image_id")]).drop("__range")
     return with_batches(ranked, size)
 
 

@@ -145,14 +145,14 @@ def export_records(valid: DataFrame, records_per_file: int = RECORDS_PER_FILE) -
     Rows are ranked by image_id within each split with the bucketed global
     rank; file k of a split holds ranks k*records_per_file onwards.
     """
-    from pixelframe.operators.batching import id_range_bucket, rank_within_buckets
+    from pixelframe.operators.batching import rank_within_buckets, with_id_range_bucket
 
     rows = valid.where((F.col("channels") == CHANNELS) & (F.col("height") == SIDE)
                        & (F.col("width") == SIDE) & F.col("label").isNotNull())
     parts = []
     for split in ("train", "test"):
-        part = rows.where(F.col("split") == split)
-        ranked = rank_within_buckets(part, id_range_bucket(part), [F.col("image_id")])
+        part = with_id_range_bucket(rows.where(F.col("split") == split), out="__range")
+        ranked = rank_within_buckets(part, F.col("__range"), [F.col("image_id")]).drop("__range")
         parts.append(ranked)
     ranked = parts[0].unionByName(parts[1])
     k = F.floor(F.col("__rank") / records_per_file).cast("int")
