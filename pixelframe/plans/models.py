@@ -55,8 +55,16 @@ def evaluate_model(spark: SparkSession, tables_dir: str, model_id: str = "mdl-he
     return scoring.evaluate_scored(scoring.score_images(valid_images(spark, tables_dir), params))
 
 
-def count_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scoring.count_parameters(tables.model_params(spark, tables_dir))
+def count_parameters(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Arrays, parameters, trainable parameters and blocks per stored model.
+
+    Arrays whose values length differs from the product of their shape are
+    written to ``out_dir/invalid_arrays`` (and still counted by length).
+    """
+    out_dir = out_dir or shared_dir(spark, "count_parameters", unique=True)
+    params = tables.model_params(spark, tables_dir)
+    scoring.invalid_parameter_arrays(params).write.parquet(posixpath.join(out_dir, "invalid_arrays"))
+    return scoring.count_parameters(params)
 
 
 # Reference SQL (DuckDB dialect).  Weights are read from model_params.
