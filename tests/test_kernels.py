@@ -139,3 +139,16 @@ def test_maxpool_against_direct_loops():
                 ys = range(max(0, 2 * i - 1), min(7, 2 * i + 2))
                 xs = range(max(0, 2 * j - 1), min(5, 2 * j + 2))
                 assert got[0, c, i, j] == max(x[0, c, y, xx] for y in ys for xx in xs)
+
+
+def test_batched_jitter_equals_one_image_at_a_time():
+    rng = np.random.default_rng(0)
+    imgs = rng.integers(0, 256, size=(40, 3, 64))
+    factors = np.column_stack([rng.uniform(0.8, 1.2, 40), rng.uniform(0.8, 1.2, 40),
+                               rng.uniform(0.8, 1.2, 40), rng.uniform(-0.1, 0.1, 40)])
+    keys = rng.random((40, 4))
+    got = jitter.jitter_batch(imgs, factors, keys)
+    for i in range(40):
+        order = sorted(range(4), key=lambda s: (keys[i, s], s))
+        want = jitter.jitter_image(imgs[i], [(jitter.JITTER_STEPS[s], factors[i, s]) for s in order])
+        assert (got[i] == want).all()
