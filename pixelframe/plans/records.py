@@ -72,3 +72,43 @@ def scan_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     images = rf.ingest_records(tables.record_files(spark, tables_dir))["images"]
     return images.select("image_id", "path", "record_index", "label", "channels", "height",
                          "width", "pixels")
+
+
+# Reference SQL (DuckDB dialect) for evaluate_uploads with the head-only model:
+# records are read from each accepted file's hex text (label byte, then three
+# 1,024-byte planes), channel means feed the stored head, and accuracy and
+# mean cross-entropy are taken per file.
+EVALUATE_UPLOADS_SQL = """WITH
+files AS (
+  SELECT path, hex(content) AS hx, length // 3073 AS n FROM record_files
+  WHERE path LIKE '%.bin' AND length > 0 AND length % 3073 = 0
+),
+recs AS (
+  SELECT path, regexp_extract_all(substr(hx, r.k * 6146 + 1, 6146), '..') AS pairs
+  FROM files, LATERAL (SELECT unnest(range(n)) AS k) r
+),
+decoded AS (
+  SELECT path, ('0x' || pairs[1])::INTEGER AS label,
+         list_transform(range(3), lambda c: list_sum(list_transform(
+           list_slice(pairs, 2 + c * 1024, 1 + (c + 1) * 1024), lambda p: ('0x' || p)::INTEGER))
+           / (1024 * 255.0)) AS m
+  FROM recs
+),
+w AS (SELECT values AS hw FROM model_params WHERE model_id = 'mdl-head-rgb' AND name = 'head.weight' LIMIT 1),
+b AS (SELECT values AS hb FROM model_params WHERE model_id = 'mdl-head-rgb' AND name = 'head.bias' LIMIT 1),
+lg AS (
+  SELECT path, label,
+         list_transform(range(10), lambda q:
+           hw[3 * q + 1] * m[1] + hw[3 * q + 2] * m[2] + hw[3 * q + 3] * m[3] + hb[q + 1]) AS z
+  FROM decoded, w, b WHERE label BETWEEN 0 AND 9
+),
+sc AS (
+  SELECT path, label, (list_position(z, list_max(z)) - 1) AS prediction,
+         list_max(z) + ln(list_sum(list_transform(z, lambda v: exp(v - list_max(z))))) - z[label + 1] AS loss
+  FROM lg
+)
+SELECT path, count(*)::BIGINT AS records,
+       count(*) FILTER (WHERE prediction = label)::BIGINT AS correct,
+       count(*) FILTER (WHERE prediction = label) / count(*) AS accuracy,
+       avg(loss) AS mean_loss
+FROM sc GROUP BY path"""
