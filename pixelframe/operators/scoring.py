@@ -196,3 +196,24 @@ def invalid_parameter_arrays(model_params: DataFrame) -> DataFrame:
     product = F.aggregate("shape", F.lit(1).cast("bigint"), lambda acc, s: acc * s)
     return model_params.where(F.size("values") != product).select(
         "model_id", "name", "shape", F.size("values").alias("values_length"))
+
+
+def score_with(valid: DataFrame, make_predict_fn, num_classes: int = 10, batch_size: int = 64,
+               side: int = 32) -> DataFrame:
+    """Score images with a user's own model through ``predict_batch_udf``.
+
+    ``make_predict_fn`` returns a function from a float array [n, 3, side,
+    side] (scaled pixels) to logits [n, num_classes]; Spark calls it once per
+    executor Python worker and feeds it Arrow batches of ``batch_size``
+    images.  Only images of the given side are scored.
+    """
+    from pyspark.ml.functions import predict_batch_udf
+
+    predict = predict_batch_udf(make_predict_fn, return_type=T.ArrayType(T.FloatType()),
+                                batch_size=batch_size, input_tensor_shapes=[[3, side, side]])
+    rows = valid.where((F.col("height") == side) & (F.col("width") == side))
+    tensor = F.transform("pixels", lambda v: (v.cast("float") / F.lit(255.0)).cast("float"))
+    scored = rows.select("image_id", "split", "label", predict(tensor).alias("__out"))
+    return scored.select("image_id", "split", "label",
+                         F.transform("__out", lambda v: v.cast("double")).alias("logits")
+                         ).withColumn("prediction", argmax("logits"))

@@ -101,3 +101,22 @@ def test_count_parameters_reports_shape_mismatches(spark):
     bad = scoring.invalid_parameter_arrays(df).collect()
     assert [r["name"] for r in bad] == ["head.bias"]
     assert df.where(F.col("model_id") == "m").count() == 3
+
+
+def test_user_model_scoring_matches_the_builtin_head(spark, sf001):
+    params = scoring.load_model(tables.model_params(spark, sf001), "mdl-head-rgb")
+    w, b = params["head.weight"], params["head.bias"]
+
+    def make_predict_fn():
+        def predict(x):
+            means = x.reshape(len(x), 3, -1).mean(axis=2)
+            return (means @ w.T + b).astype(np.float32)
+        return predict
+
+    valid = image_jobs.valid_images(spark, sf001)
+    got = {r["image_id"]: r for r in scoring.score_with(valid, make_predict_fn).collect()}
+    want = {r["image_id"]: r for r in scoring.score_images(
+        valid.where((F.col("height") == 32) & (F.col("width") == 32)), params).collect()}
+    assert set(got) == set(want) and got
+    for i in want:
+        assert np.allclose(got[i]["logits"], want[i]["logits"], atol=1e-5)
