@@ -7,6 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixelframe.functions.columns import cross_entropy
 from pixelframe.operators import scoring
 from pixelframe.plans.common import valid_images
 from pixelframe.session import shared_dir
@@ -52,8 +53,7 @@ def evaluate_uploads(spark: SparkSession, tables_dir: str, model_id: str = "mdl-
 
 
 def scoring_per_file(scored: DataFrame) -> DataFrame:
-    from pixelframe.functions.columns import cross_entropy
-
+    """Records, correct predictions, accuracy and mean loss per file."""
     return scored.groupBy("path").agg(
         F.count("*").alias("records"),
         F.count_if(F.col("prediction") == F.col("label")).alias("correct"),

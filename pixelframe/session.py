@@ -8,8 +8,11 @@ library never picks a machine-local folder on its own.
 
 from __future__ import annotations
 
+import os
 import posixpath
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -81,10 +84,6 @@ def ship_package(spark: SparkSession) -> None:
     once per session and registers it with ``addPyFile``.  Not needed where
     the package is installed on every executor.
     """
-    import os
-    import tempfile
-    import zipfile
-
     sc = spark.sparkContext
     if getattr(sc, "_pixelframe_shipped", False):
         return
