@@ -160,3 +160,40 @@ def test_score_stream_equals_batch_scoring(spark, sf001, scratch_dir):
     a = {r["image_id"]: (r["prediction"], r["label"]) for r in got.collect()}
     b = {r["image_id"]: (r["prediction"], r["label"]) for r in want.collect()}
     assert a == b
+
+
+def test_sweep_ranks_brute_force_runs(spark, sf001, features):
+    train, test = features
+    got = {r["learning_rate"]: r for r in train_jobs.sweep_runs(spark, sf001, epochs=2).collect()}
+    tr_pdf, te_pdf = train.toPandas(), test.toPandas()
+    feats = te_pdf[["m0", "m1", "m2"]].to_numpy(dtype=np.float64)
+    labels = te_pdf["label"].to_numpy()
+
+    def acc(state):
+        return float((np.argmax(feats @ state.weight.T + state.bias, axis=1) == labels).mean())
+
+    peaks = {}
+    for rate in train_jobs.SWEEP_RATES:
+        accs = [acc(tr.HeadState())] + [acc(brute_force_head(tr_pdf, e, rate=rate)) for e in (1, 2)]
+        best = max(accs)
+        peaks[rate] = (best, accs.index(best))
+    order = sorted(peaks, key=lambda r: (-peaks[r][0], r))
+    for rank, rate in enumerate(order, start=1):
+        assert got[rate]["peak_accuracy"] == pytest.approx(peaks[rate][0])
+        assert got[rate]["peak_epoch"] == peaks[rate][1]
+        assert got[rate]["rank"] == rank
+
+
+def test_epoch_batches_carry_the_prepared_tensors(spark, sf001):
+    from pixelframe.plans import images as image_jobs
+
+    batches = {r["image_id"]: r for r in image_jobs.load_epoch_batches(spark, sf001, 42, 3).collect()}
+    prepared = {r["image_id"]: r for r in image_jobs.prepare_images(spark, sf001, 42, 3).collect()}
+    shuffled = {r["image_id"]: (r["batch_id"], r["batch_pos"])
+                for r in image_jobs.shuffled_batches(spark, sf001, 42, 3).collect()}
+    assert batches
+    for image_id, r in batches.items():
+        assert r["epoch"] == 3
+        assert np.array_equal(np.asarray(r["tensor"]), np.asarray(prepared[image_id]["tensor"]))
+        if r["split"] == "train":
+            assert (r["batch_id"], r["batch_pos"]) == shuffled[image_id]
