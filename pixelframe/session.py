@@ -22,6 +22,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # An image row is several kilobytes; smaller Arrow batches bound the
+    # memory a Python worker needs for one batch of images.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
     "spark.ui.enabled": "false",
     # Every task runs its own Python worker; one BLAS thread each avoids
     # oversubscribing the cores when NumPy kernels run in all of them.
