@@ -27,7 +27,9 @@ CHANNELS = 3
 PIXEL_BYTES = CHANNELS * SIDE * SIDE
 RECORD_BYTES = 1 + PIXEL_BYTES
 RECORDS_PER_FILE = 10_000
-RECORD_BITS = 24  # record_index occupies the low bits of a generated image_id
+# record_index occupies the low bits of a generated image_id; a file source
+# reads files of at most 2 GB, which hold fewer than 2^20 records.
+RECORD_BITS = 20
 FILE_HASH_BITS = 16
 
 
@@ -71,7 +73,7 @@ def cut_records(accepted: DataFrame, file_key: Column) -> DataFrame:
     """One row per record of accepted files: path, record_index, image_id, label byte, bytes.
 
     ``file_key`` is a per-file bigint unique among the files being ingested;
-    the image id is ``file_key * 2^24 + record_index``.
+    the image id is ``file_key * 2^20 + record_index``.
     """
     n = (F.col("length") / RECORD_BYTES).cast("int")
     chunks = F.transform(F.sequence(F.lit(0), n - 1),

@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -194,28 +194,40 @@ MICRO_BATCH_FILE_BITS = 20
 def ingest_sink(out_dir: str):
     """foreachBatch: cut the micro-batch's new files into image rows and append them.
 
-    File keys are ``micro_batch * 2^20 + rank of the file in the batch``, so
-    image ids are unique over the whole stream and identical on replay.
+    File keys are ``micro_batch * 2^20 + rank of the file in the batch``, the
+    rank coming from the distributed bucketed rank (file contents never meet
+    in one task), so image ids are unique over the whole stream and identical
+    on replay.
     """
     def write(files: DataFrame, micro_batch: int) -> None:
-        # A micro-batch holds a bounded number of listing rows (maxFilesPerTrigger),
-        # so numbering its files with one ordered window is cheap.
-        ranked = files.withColumn("__k", F.row_number().over(Window.orderBy("path")) - 1).persist()
-        key = F.lit(micro_batch).cast("bigint") * F.lit(1 << MICRO_BATCH_FILE_BITS) + F.col("__k")
-        parts = rf.ingest_records(ranked, key)
+        ranked = rf.file_ranks(rf.record_file_status(files).where(F.col("status") == "ok")
+                               .drop("status")).persist()
+        most = ranked.agg(F.max("__rank")).first()[0]
+        if most is not None and most >= 1 << MICRO_BATCH_FILE_BITS:
+            raise ValueError(f"a micro-batch may hold at most {1 << MICRO_BATCH_FILE_BITS} files; "
+                             "lower maxFilesPerTrigger")
+        key = (F.lit(micro_batch).cast("bigint") * F.lit(1 << MICRO_BATCH_FILE_BITS)
+               + F.col("__rank"))
+        status = rf.record_file_status(files)
         attempt = f"attempt={uuid.uuid4().hex}"
         base = posixpath.join(out_dir, "{}", f"micro_batch={micro_batch}", attempt)
-        parts["quarantine"].write.parquet(base.format("quarantine"))
-        parts["files"].drop("__k").write.parquet(base.format("files"))
-        parts["images"].withColumn("micro_batch", F.lit(micro_batch).cast("bigint")) \
-            .write.parquet(base.format("updates"))
+        status.select("path", "modification_time", "length", "status").write.parquet(base.format("files"))
+        records = rf.cut_with_status(ranked, key)
+        (records.withColumn("micro_batch", F.lit(micro_batch).cast("bigint"))
+         .write.partitionBy("status").parquet(base.format("records")))
         ranked.unpersist()
     return write
 
 
 def ingested_images(spark: SparkSession, out_dir: str) -> DataFrame:
-    """All image rows appended by the ingest stream, one per (path, record_index)."""
-    rows = read_updates(spark, out_dir, INGEST_SCHEMA)
+    """All accepted image rows appended by the ingest stream, one per (path, record_index)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(posixpath.join(out_dir, "records"))
+    if not root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(root):
+        return spark.createDataFrame([], INGEST_SCHEMA)
+    accepted = posixpath.join(out_dir, "records", "*", "*", "status=accepted")
+    rows = (spark.read.schema(f"{INGEST_SCHEMA}, micro_batch bigint")
+            .option("recursiveFileLookup", "true").parquet(accepted))
     return rows.dropDuplicates(["path", "record_index"]).drop("micro_batch")
 
 
