@@ -39,7 +39,9 @@ def export_record_files(spark: SparkSession, tables_dir: str, out_dir: str | Non
     records = rf.export_records(valid_images(spark, tables_dir))
     records.write.mode("overwrite").parquet(posixpath.join(out_dir, "records"))
     laid_out = spark.read.parquet(posixpath.join(out_dir, "records"))
-    rf.write_record_files(laid_out, posixpath.join(out_dir, "files")).collect()
+    # The per-file report (name, records, bytes) is itself written as a table.
+    rf.write_record_files(laid_out, posixpath.join(out_dir, "files")).write.parquet(
+        posixpath.join(out_dir, "written"))
     return laid_out
 
 
