@@ -212,3 +212,28 @@ def accuracy_by_source(scored: DataFrame, images: DataFrame) -> DataFrame:
         F.count("*").alias("rows"),
         F.count_if(F.col("prediction") == F.col("image_label")).alias("correct"))
     return agg.withColumn("accuracy", F.col("correct") / F.col("rows"))
+
+
+def rescore_drift(outputs: DataFrame) -> DataFrame:
+    """How much a model's output moves when the same image is scored again.
+
+    Among rows with ten finite logits (exact repeats once), every (model,
+    image) scored at least twice compares its earliest and latest scoring.
+    Per model: rescored images, prediction flips, and the mean and largest
+    absolute logit shift (mean over the ten logits of |latest - earliest|).
+    """
+    rows = outputs.select(*OUTPUT_COLUMNS).where(logits_ok()).dropDuplicates(
+        ["model_id", "image_id", "scored_at", "logits"])
+    packed = F.struct("scored_at", "logits")
+    pairs = rows.groupBy("model_id", "image_id").agg(
+        F.count("*").alias("__n"), F.min(packed).alias("__first"), F.max(packed).alias("__last"))
+    pairs = pairs.where(F.col("__n") >= 2).select(
+        "model_id",
+        (argmax("__first.logits") != argmax("__last.logits")).alias("__flip"),
+        (F.aggregate(F.zip_with("__first.logits", "__last.logits", lambda a, b: F.abs(b - a)),
+                     F.lit(0.0), lambda s, d: s + d) / NUM_CLASSES).alias("__shift"))
+    return pairs.groupBy("model_id").agg(
+        F.count("*").alias("rescored_images"),
+        F.count_if("__flip").alias("prediction_flips"),
+        F.avg("__shift").alias("mean_abs_logit_shift"),
+        F.max("__shift").alias("max_abs_logit_shift"))

@@ -184,3 +184,31 @@ SELECT s.model_id, v.source, count(*)::BIGINT AS rows,
        count(*) FILTER (WHERE s.prediction = v.label) / count(*) AS accuracy
 FROM scored s JOIN valid v USING (image_id) WHERE v.label IS NOT NULL
 GROUP BY s.model_id, v.source"""
+
+
+def rescore_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per model: images scored more than once, prediction flips and logit shift."""
+    return o.rescore_drift(_outputs(spark, tables_dir))
+
+
+RESCORE_DRIFT_SQL = """WITH
+ok AS (
+  SELECT DISTINCT model_id, image_id, scored_at, logits FROM model_outputs
+  WHERE logits IS NOT NULL AND len(logits) = 10
+    AND len(list_filter(logits, lambda z: z IS NULL OR isnan(z) OR isinf(z))) = 0
+),
+pairs AS (
+  SELECT model_id, image_id, count(*) AS n,
+         arg_min(logits, scored_at) AS first_logits, arg_max(logits, scored_at) AS last_logits
+  FROM ok GROUP BY model_id, image_id HAVING count(*) >= 2
+),
+d AS (
+  SELECT model_id,
+         list_position(first_logits, list_max(first_logits))
+           <> list_position(last_logits, list_max(last_logits)) AS flip,
+         list_sum(list_transform(range(10), lambda k: abs(last_logits[k + 1] - first_logits[k + 1]))) / 10.0 AS shift
+  FROM pairs
+)
+SELECT model_id, count(*)::BIGINT AS rescored_images, count(*) FILTER (WHERE flip)::BIGINT AS prediction_flips,
+       avg(shift) AS mean_abs_logit_shift, max(shift) AS max_abs_logit_shift
+FROM d GROUP BY model_id"""
