@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pixelframe.functions.columns import NUM_CLASSES, all_finite, argmax, cross_entropy
+from pixelframe.functions.columns import (
+    NUM_CLASSES, all_finite, argmax, cross_entropy, log_sum_exp)
 from pixelframe.operators.dedup import latest_per_key
 
 OUTPUT_COLUMNS = ["model_id", "image_id", "logits", "label", "scored_at"]
@@ -237,3 +238,25 @@ def rescore_drift(outputs: DataFrame) -> DataFrame:
         F.count_if("__flip").alias("prediction_flips"),
         F.avg("__shift").alias("mean_abs_logit_shift"),
         F.max("__shift").alias("max_abs_logit_shift"))
+
+
+def suspect_labels(scored: DataFrame, images: DataFrame, confidence: float = 0.5) -> DataFrame:
+    """Per upload source: labelled images whose label the models confidently dispute.
+
+    An image is a suspect when at least two models scored it (current outputs
+    with ten finite logits) and all of them predict the same class, different
+    from the image's current label, each with softmax probability of at least
+    ``confidence`` (by default 0.5: the predicted class outweighs all others
+    together).
+    """
+    prob = F.exp(F.array_max("logits") - log_sum_exp("logits"))
+    per_output = scored.select("image_id", "prediction", prob.alias("__p"))
+    labelled = images.where(F.col("label").isNotNull()).select("image_id", "label", "source")
+    per_image = per_output.join(labelled, "image_id").groupBy("image_id", "source", "label").agg(
+        F.count("*").alias("__models"), F.min("prediction").alias("__lo"),
+        F.max("prediction").alias("__hi"), F.min("__p").alias("__conf"))
+    suspect = ((F.col("__models") >= 2) & (F.col("__lo") == F.col("__hi"))
+               & (F.col("__lo") != F.col("label")) & (F.col("__conf") >= confidence))
+    return per_image.groupBy("source").agg(
+        F.count("*").alias("images"), F.count_if(suspect).alias("suspects")).withColumn(
+        "suspect_share", F.col("suspects") / F.col("images"))

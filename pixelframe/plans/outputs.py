@@ -212,3 +212,29 @@ d AS (
 SELECT model_id, count(*)::BIGINT AS rescored_images, count(*) FILTER (WHERE flip)::BIGINT AS prediction_flips,
        avg(shift) AS mean_abs_logit_shift, max(shift) AS max_abs_logit_shift
 FROM d GROUP BY model_id"""
+
+
+def suspect_labels(spark: SparkSession, tables_dir: str, confidence: float = 0.5) -> DataFrame:
+    """Per upload source: labelled images the models confidently agree are mislabelled."""
+    return o.suspect_labels(o.scored_outputs(_outputs(spark, tables_dir)),
+                            valid_images(spark, tables_dir, ["label", "source"]), confidence)
+
+
+SUSPECT_LABELS_SQL = f"""WITH {VALID_IMAGES_SQL}, {CURRENT_OUTPUTS_SQL},
+per_output AS (
+  SELECT image_id, prediction,
+         exp(list_max(logits) - (list_max(logits) + ln(list_sum(list_transform(logits,
+             lambda z: exp(z - list_max(logits))))))) AS p
+  FROM scored
+),
+per_image AS (
+  SELECT v.image_id, v.source, v.label, count(*) AS models, min(o.prediction) AS lo,
+         max(o.prediction) AS hi, min(o.p) AS conf
+  FROM per_output o JOIN valid v USING (image_id)
+  WHERE v.label IS NOT NULL
+  GROUP BY v.image_id, v.source, v.label
+)
+SELECT source, count(*)::BIGINT AS images,
+       count(*) FILTER (WHERE models >= 2 AND lo = hi AND lo <> label AND conf >= 0.5)::BIGINT AS suspects,
+       count(*) FILTER (WHERE models >= 2 AND lo = hi AND lo <> label AND conf >= 0.5) / count(*) AS suspect_share
+FROM per_image GROUP BY source"""
