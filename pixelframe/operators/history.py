@@ -227,3 +227,28 @@ def schedule_mismatches(runs: DataFrame, clean_acc: DataFrame) -> DataFrame:
            | (F.abs(F.col("logged_rate") - F.col("expected_rate"))
               > F.lit(1e-9) * F.col("expected_rate")))
     return out.where(bad).select("run_id", "epoch", "logged_rate", "expected_rate")
+
+
+CURVE_CHUNK = 4096
+
+
+def loss_curve(steps: DataFrame, window: int = 50) -> DataFrame:
+    """Per run and step: the batch loss and its moving average over the last ``window`` steps.
+
+    ``steps`` is the output of :func:`loss_history`.  Non-finite losses are
+    left out of the average (null when none remain).  Steps are cut into
+    chunks, and each chunk also receives the ``window - 1`` steps before it,
+    so the moving window never needs more than one chunk of one run in a
+    task, however many steps a run has.
+    """
+    if window < 1 or window - 1 > CURVE_CHUNK:
+        raise ValueError(f"window must be between 1 and {CURVE_CHUNK + 1}")
+    base = steps.select("run_id", "step", "epoch", "batch_id", "loss",
+                        F.floor(F.col("step") / CURVE_CHUNK).alias("__chunk"))
+    halo = (base.where(F.pmod(F.col("step"), F.lit(CURVE_CHUNK)) >= CURVE_CHUNK - (window - 1))
+            .withColumn("__chunk", F.col("__chunk") + 1))
+    rows = base.withColumn("__own", F.lit(True)).unionByName(halo.withColumn("__own", F.lit(False)))
+    frame = Window.partitionBy("run_id", "__chunk").orderBy("step").rowsBetween(-(window - 1), 0)
+    smoothed = F.avg(F.when(is_finite(F.col("loss")), F.col("loss"))).over(frame)
+    return (rows.withColumn("smoothed_loss", smoothed).where("__own")
+            .select("run_id", "step", "epoch", "batch_id", "loss", "smoothed_loss"))

@@ -168,3 +168,20 @@ acc AS (
 SELECT root_run_id, epoch, run_id, learning_rate, train_accuracy, test_accuracy
 FROM acc
 QUALIFY row_number() OVER (PARTITION BY root_run_id, epoch ORDER BY depth DESC, logged_at DESC) = 1"""
+
+
+def epoch_loss_curve(spark: SparkSession, tables_dir: str, window: int = 50) -> DataFrame:
+    """Per run and training step: batch loss and its moving average over ``window`` steps."""
+    return h.loss_curve(h.loss_history(_losses(spark, tables_dir)), window)
+
+
+EPOCH_LOSS_CURVE_SQL = f"""WITH {CLEAN_LOSSES_SQL},
+st AS (
+  SELECT run_id, epoch, batch_id, loss,
+         (row_number() OVER (PARTITION BY run_id ORDER BY epoch, batch_id) - 1)::BIGINT AS step
+  FROM cl
+)
+SELECT run_id, step, epoch, batch_id, loss,
+       avg(CASE WHEN loss IS NOT NULL AND NOT isnan(loss) AND NOT isinf(loss) THEN loss END)
+         OVER (PARTITION BY run_id ORDER BY step ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS smoothed_loss
+FROM st"""

@@ -43,3 +43,27 @@ def test_hot_run_steps_are_exact(spark):
     assert len(merged) == len(pdf) == len(got)
     assert (merged["step"] == merged["step_want"]).all()
     assert (merged["loss"] == merged["loss_want"]).all()
+
+
+def test_loss_curve_across_chunks_equals_a_plain_moving_average(spark):
+    import math
+
+    n = 2 * h.CURVE_CHUNK + 123
+    rows = [("hot", 1, b, 50, (float("nan") if b % 311 == 7 else math.sin(b) + 2.0), b) for b in range(n)]
+    rows += [("small", 1, b, 50, float(b), b) for b in range(30)]
+    df = spark.createDataFrame(rows, "run_id string, epoch int, batch_id bigint, n bigint, loss double, t int") \
+        .withColumn("logged_at", F.timestamp_seconds("t")).drop("t")
+    got = {(r["run_id"], r["step"]): r["smoothed_loss"]
+           for r in h.loss_curve(h.loss_history(h.clean_losses(df)), 50).collect()}
+    for run in ("hot", "small"):
+        losses = [r[4] for r in rows if r[0] == run]
+        for step in range(len(losses)):
+            window = [x for x in losses[max(0, step - 49):step + 1] if not math.isnan(x)]
+            want = sum(window) / len(window) if window else None
+            assert got[(run, step)] == (None if want is None else pytest_approx(want))
+
+
+def pytest_approx(x):
+    import pytest
+
+    return pytest.approx(x, rel=1e-12, abs=1e-12)
