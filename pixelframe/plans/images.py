@@ -19,7 +19,7 @@ from pixelframe.operators import images as image_ops
 from pixelframe.operators.dedup import latest_per_key
 from pixelframe.plans.common import DRAW_SQL, VALID_IMAGES_SQL, labelled_train, valid_images
 from pixelframe.session import shared_dir
-from pixelframe.sources import tables
+from pixelframe.sources import folders, tables
 
 UPSERT_CUT = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
 
@@ -273,21 +273,9 @@ def upsert_images(spark: SparkSession, tables_dir: str, cut: dt.datetime = UPSER
     return read_latest_version(spark, table_dir)
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf), p
-
-
 def latest_version(spark: SparkSession, table_dir: str) -> int:
-    fs, p = _hadoop_fs(spark, table_dir)
-    if not fs.exists(p):
-        return -1
-    names = [s.getPath().getName() for s in fs.listStatus(p)]
-    done = [int(n.split("=")[1]) for n in names if n.startswith("version=")
-            and fs.exists(_hadoop_fs(spark, posixpath.join(table_dir, n, "_SUCCESS"))[1])]
-    return max(done, default=-1)
+    """The newest committed version number of a versioned table (-1 if none)."""
+    return max(folders.committed_versions(spark, table_dir), default=-1)
 
 
 def write_version(df: DataFrame, table_dir: str, version: int) -> None:

@@ -34,6 +34,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pixelframe.operators import images as image_ops
 from pixelframe.operators.dedup import latest_per_key
 from pixelframe.operators import scoring
+from pixelframe.sources import folders
 from pixelframe.sources import record_files as rf
 
 # ---------------------------------------------------------------- sinks ----
@@ -52,10 +53,7 @@ def read_updates(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
     """All committed micro-batch outputs of a stream (replays included)."""
     path = posixpath.join(out_dir, "updates")
     full = f"{schema}, micro_batch bigint"
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
+    if not folders.exists(spark, path):
         return spark.createDataFrame([], full)
     return (spark.read.schema(full).option("recursiveFileLookup", "true")
             .option("pathGlobFilter", "*.parquet").parquet(path))
@@ -221,9 +219,7 @@ def ingest_sink(out_dir: str):
 
 def ingested_images(spark: SparkSession, out_dir: str) -> DataFrame:
     """All accepted image rows appended by the ingest stream, one per (path, record_index)."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(posixpath.join(out_dir, "records"))
-    if not root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(root):
+    if not folders.exists(spark, posixpath.join(out_dir, "records")):
         return spark.createDataFrame([], INGEST_SCHEMA)
     accepted = posixpath.join(out_dir, "records", "*", "*", "status=accepted")
     rows = (spark.read.schema(f"{INGEST_SCHEMA}, micro_batch bigint")
