@@ -147,3 +147,25 @@ def test_epoch_batches_cover_each_image_once(spark, sf001, job):
     for split in ("train", "test"):
         counts = sorted((r["batch_id"], r["count"]) for r in sizes if r["split"] == split)
         assert all(c == 50 for _, c in counts[:-1])
+
+
+@pytest.mark.parametrize("given", ["train", " TRAIN\t", "Train "])
+def test_select_split_normalises_its_parameter(spark, sf001, given):
+    got = image_jobs.select_split(spark, sf001, given)
+    valid = image_jobs.valid_images(spark, sf001)
+    assert got.count() == valid.where(F.col("split") == "train").count() > 0
+    assert {r["split"] for r in got.select("split").distinct().collect()} == {"train"}
+
+
+def test_split_outputs_are_disjoint_and_complete(spark, odd):
+    train = {r["image_id"] for r in image_jobs.select_split(spark, odd, "train").collect()}
+    test = {r["image_id"] for r in image_jobs.select_split(spark, odd, "test").collect()}
+    valid = {r["image_id"] for r in image_jobs.valid_images(spark, odd, []).collect()}
+    assert not train & test and train | test == valid
+
+
+def test_ordered_batches_of_the_train_split(spark, sf001):
+    got = image_jobs.ordered_batches(spark, sf001, split="train", size=7).collect()
+    ids = sorted(r["image_id"] for r in image_jobs.select_split(spark, sf001, "train").collect())
+    by_id = {r["image_id"]: (r["batch_id"], r["batch_pos"]) for r in got}
+    assert [by_id[i] for i in ids] == [(k // 7, k % 7) for k in range(len(ids))]
