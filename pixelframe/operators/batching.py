@@ -18,18 +18,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixelframe.functions.columns import draw_bits
+from pixelframe.session import cut_lineage
 
 HASH_BUCKET_BITS = 16
 ID_BUCKETS = 1024
 DEFAULT_SIZE = 50
 
 
-def rank_within_buckets(df: DataFrame, bucket: Column, order: list[Column]) -> DataFrame:
+def rank_within_buckets(df: DataFrame, bucket: Column, order: list[Column],
+                        materialize: bool = True) -> DataFrame:
     """Add ``__rank``: exact 0-based rank of each row by ``order``.
 
-    ``bucket`` must be non-decreasing in ``order``.
+    ``bucket`` must be non-decreasing in ``order``.  The input feeds two
+    branches (bucket counts and in-bucket row numbers); with ``materialize``
+    it is checkpointed once so an expensive input (a dedup, a join) is not
+    computed twice.  Pass False when the input is already materialised.
     """
     with_bucket = df.withColumn("__bucket", bucket)
+    if materialize:
+        with_bucket = cut_lineage(with_bucket)
     counts = with_bucket.groupBy("__bucket").agg(F.count("*").alias("__n"))
     before = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__bucket", F.coalesce(F.sum("__n").over(before), F.lit(0))
@@ -92,8 +99,10 @@ def with_id_range_bucket(df: DataFrame, col: str = "image_id", buckets: int = ID
 
 def ordered_batches(rows: DataFrame, size: int = DEFAULT_SIZE) -> DataFrame:
     """Cut rows into batches in ``image_id`` order.  All input columns are kept."""
+    rows = cut_lineage(rows)  # read by the quantile pass and by both ranking branches
     placed = with_id_range_bucket(rows, out="__range")
-    ranked = rank_within_buckets(placed, F.col("__range"), [F.col("image_id")]).drop("__range")
+    ranked = rank_within_buckets(placed, F.col("__range"), [F.col("image_id")],
+                                 materialize=False).drop("__range")
     return with_batches(ranked, size)
 
 

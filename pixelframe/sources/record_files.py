@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pixelframe.functions.columns import NUM_CLASSES
+from pixelframe.session import cut_lineage
 
 SIDE = 32
 CHANNELS = 3
@@ -94,10 +95,12 @@ def file_ranks(accepted: DataFrame) -> DataFrame:
     """
     from pixelframe.operators.batching import rank_within_buckets
 
-    key = F.xxhash64("path")
-    keyed = accepted.withColumn("__h", key)
+    # Rank a path-only projection (small, materialised once), then attach the
+    # ranks, so file contents are read once and never written twice.
+    paths = accepted.select("path").withColumn("__h", F.xxhash64("path"))
     bucket = F.shiftright(F.col("__h"), 64 - FILE_HASH_BITS)
-    return rank_within_buckets(keyed, bucket, [F.col("__h"), F.col("path")]).drop("__h")
+    ranks = rank_within_buckets(paths, bucket, [F.col("__h"), F.col("path")]).drop("__h")
+    return accepted.join(ranks, "path")
 
 
 def ingest_records(files: DataFrame, file_key: Column | None = None) -> dict[str, DataFrame]:
@@ -151,10 +154,12 @@ def export_records(valid: DataFrame, records_per_file: int = RECORDS_PER_FILE) -
 
     rows = valid.where((F.col("channels") == CHANNELS) & (F.col("height") == SIDE)
                        & (F.col("width") == SIDE) & F.col("label").isNotNull())
+    rows = cut_lineage(rows)  # read by the quantile passes and the ranking branches
     parts = []
     for split in ("train", "test"):
         part = with_id_range_bucket(rows.where(F.col("split") == split), out="__range")
-        ranked = rank_within_buckets(part, F.col("__range"), [F.col("image_id")]).drop("__range")
+        ranked = rank_within_buckets(part, F.col("__range"), [F.col("image_id")],
+                                     materialize=False).drop("__range")
         parts.append(ranked)
     ranked = parts[0].unionByName(parts[1])
     k = F.floor(F.col("__rank") / records_per_file).cast("int")
