@@ -42,6 +42,7 @@ def loss_history(clean: DataFrame) -> DataFrame:
     the number of batches in earlier epochs (a small per-epoch table) plus the
     row number inside the epoch, so no window ever spans a whole run.
     """
+    clean = cut_lineage(clean)  # read by the per-epoch counts and the row numbers
     per_epoch = clean.groupBy("run_id", "epoch").agg(F.count("*").alias("__rows"))
     run_order = Window.partitionBy("run_id").orderBy("epoch").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -243,6 +244,7 @@ def loss_curve(steps: DataFrame, window: int = 50) -> DataFrame:
     """
     if window < 1 or window - 1 > CURVE_CHUNK:
         raise ValueError(f"window must be between 1 and {CURVE_CHUNK + 1}")
+    steps = cut_lineage(steps.select("run_id", "step", "epoch", "batch_id", "loss"))
     base = steps.select("run_id", "step", "epoch", "batch_id", "loss",
                         F.floor(F.col("step") / CURVE_CHUNK).alias("__chunk"))
     halo = (base.where(F.pmod(F.col("step"), F.lit(CURVE_CHUNK)) >= CURVE_CHUNK - (window - 1))

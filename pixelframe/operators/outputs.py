@@ -53,18 +53,18 @@ def validate_model_outputs(outputs: DataFrame, image_ids: DataFrame) -> DataFram
     """Problem counts per model, each row counted under its first problem.
 
     ``image_ids`` is any DataFrame with an ``image_id`` column listing the
-    images that exist.  Exact repeats are counted with one aggregation over
-    whole rows; the current row per key with a second over the distinct rows.
+    images that exist.  Exact repeats collapse in one aggregation over whole
+    rows; a second, over the distinct rows, finds the current row per key and
+    carries the repeat counts, so every input is read once.
     """
     rows = outputs.select(*OUTPUT_COLUMNS)
     distinct = rows.groupBy(*OUTPUT_COLUMNS).agg(F.count("*").alias("__copies"))
-    repeats = distinct.groupBy("model_id").agg(
-        F.sum(F.col("__copies") - 1).alias("repeat"))
     packed = F.struct("scored_at", "logits", "label")
     per_key = distinct.groupBy("model_id", "image_id").agg(
-        F.count("*").alias("__versions"), F.max(packed).alias("__cur"))
+        F.count("*").alias("__versions"), F.sum(F.col("__copies") - 1).alias("__repeats"),
+        F.max(packed).alias("__cur"))
     current = per_key.select(
-        "model_id", "image_id", (F.col("__versions") - 1).alias("__superseded"),
+        "model_id", "image_id", (F.col("__versions") - 1).alias("__superseded"), "__repeats",
         F.col("__cur.logits").alias("logits"), F.col("__cur.label").alias("label"))
     known = image_ids.select("image_id").distinct().withColumn("__exists", F.lit(True))
     current = current.join(known, "image_id", "left")
@@ -75,10 +75,9 @@ def validate_model_outputs(outputs: DataFrame, image_ids: DataFrame) -> DataFram
                .when(~label_ok(), "bad_label")
                .when(F.col("__exists").isNull(), "orphan")
                .otherwise("ok"))
-    per_model = current.groupBy("model_id").agg(
-        F.sum("__superseded").alias("superseded"),
+    wide = current.groupBy("model_id").agg(
+        F.sum("__repeats").alias("repeat"), F.sum("__superseded").alias("superseded"),
         *[F.count_if(problem == p).alias(p) for p in PROBLEMS[2:]])
-    wide = per_model.join(repeats, "model_id", "left")
     stacked = wide.select("model_id", F.explode(F.array(*[
         F.struct(F.lit(p).alias("problem"), F.coalesce(F.col(p), F.lit(0)).cast("bigint").alias("rows"))
         for p in PROBLEMS])).alias("__p"))
@@ -111,20 +110,31 @@ def cross_entropy_by_model(valid: DataFrame) -> DataFrame:
 
 
 def evaluate_metric(valid: DataFrame, images: DataFrame) -> DataFrame:
-    """Accuracy and mean loss per model and split; both splits always appear."""
+    """Accuracy and mean loss per model and split; both splits always appear.
+
+    One aggregation per model computes both splits side by side, so the join
+    of outputs and images is evaluated once.
+    """
     joined = valid.join(images.select("image_id", "split"), "image_id")
-    agg = joined.groupBy("model_id", "split").agg(
-        F.count("*").alias("rows"),
-        F.count_if(F.col("prediction") == F.col("label")).alias("correct"),
-        F.avg(cross_entropy()).alias("mean_loss"))
-    grid = joined.select("model_id").distinct().select(
-        "model_id", F.explode(F.array(F.lit("train"), F.lit("test"))).alias("split"))
-    out = grid.join(agg, ["model_id", "split"], "left")
-    rows = F.coalesce("rows", F.lit(0)).cast("bigint")
-    correct = F.coalesce("correct", F.lit(0)).cast("bigint")
-    return out.select("model_id", "split", rows.alias("rows"), correct.alias("correct"),
-                      F.try_divide(correct.cast("double"), rows).alias("accuracy"),
-                      "mean_loss")
+    hit = F.col("prediction") == F.col("label")
+    loss = cross_entropy()
+    aggs = []
+    for split in ("train", "test"):
+        here = F.col("split") == split
+        aggs += [F.count_if(here).alias(f"__rows_{split}"),
+                 F.count_if(here & hit).alias(f"__correct_{split}"),
+                 F.avg(F.when(here, loss)).alias(f"__loss_{split}")]
+    wide = joined.groupBy("model_id").agg(*aggs)
+    stacked = wide.select("model_id", F.explode(F.array(*[
+        F.struct(F.lit(split).alias("split"),
+                 F.col(f"__rows_{split}").cast("bigint").alias("rows"),
+                 F.col(f"__correct_{split}").cast("bigint").alias("correct"),
+                 F.col(f"__loss_{split}").alias("mean_loss"))
+        for split in ("train", "test")])).alias("__s"))
+    return stacked.select(
+        "model_id", "__s.split", "__s.rows", "__s.correct",
+        F.try_divide(F.col("__s.correct").cast("double"), F.col("__s.rows")).alias("accuracy"),
+        "__s.mean_loss")
 
 
 def per_class_accuracy(valid: DataFrame, class_names: DataFrame) -> DataFrame:
@@ -170,12 +180,19 @@ def misclassified_images(valid: DataFrame, n: int = 20) -> DataFrame:
 
 
 def model_agreement(valid: DataFrame, model_a: str = "ext-a", model_b: str = "ext-b") -> DataFrame:
-    """Agreement and correctness of two models on the images both scored."""
-    a = valid.where(F.col("model_id") == model_a).select(
-        "image_id", F.col("prediction").alias("pa"), F.col("label").alias("la"))
-    b = valid.where(F.col("model_id") == model_b).select(
-        "image_id", F.col("prediction").alias("pb"), F.col("label").alias("lb"))
-    both = a.join(b, "image_id")
+    """Agreement and correctness of two models on the images both scored.
+
+    One grouping by image puts both models' outputs side by side, so the
+    current outputs are computed once.
+    """
+    pair = valid.where(F.col("model_id").isin(model_a, model_b))
+    out = F.struct("prediction", "label")
+    both = pair.groupBy("image_id").agg(
+        F.max(F.when(F.col("model_id") == model_a, out)).alias("__a"),
+        F.max(F.when(F.col("model_id") == model_b, out)).alias("__b"))
+    both = both.where(F.col("__a").isNotNull() & F.col("__b").isNotNull()).select(
+        F.col("__a.prediction").alias("pa"), F.col("__a.label").alias("la"),
+        F.col("__b.prediction").alias("pb"), F.col("__b.label").alias("lb"))
     same_label = F.col("la") == F.col("lb")
     ca = F.col("pa") == F.col("la")
     cb = F.col("pb") == F.col("la")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixelframe.functions.columns import channel_pixel_sums
+from pixelframe.session import cut_lineage
 
 MOMENTUM = 0.1
 # Rows of history a running statistic still feels: (1 - momentum)^512 < 1e-23.
@@ -73,6 +74,7 @@ def running_channel_stats(stats: DataFrame, momentum: float = MOMENTUM) -> DataF
     ``EMA_CHUNK + EMA_HORIZON`` rows, however many batches there are.
     """
     keep = 1.0 - momentum
+    stats = cut_lineage(stats.select("batch_id", "channel", "mean", "var_samp"))  # read twice
     base = stats.select("batch_id", "channel", "mean", "var_samp",
                         F.floor(F.col("batch_id") / EMA_CHUNK).alias("__chunk"))
     halo = (base.where(F.pmod(F.col("batch_id"), F.lit(EMA_CHUNK)) >= EMA_CHUNK - EMA_HORIZON)
