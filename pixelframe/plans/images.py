@@ -18,7 +18,7 @@ from pixelframe.operators import augment, batching, pixel_stats
 from pixelframe.operators import images as image_ops
 from pixelframe.operators.dedup import latest_per_key
 from pixelframe.plans.common import DRAW_SQL, VALID_IMAGES_SQL, labelled_train, valid_images
-from pixelframe.session import shared_dir
+from pixelframe.session import cut_lineage, shared_dir
 from pixelframe.sources import folders, tables
 
 UPSERT_CUT = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
@@ -228,7 +228,7 @@ SELECT * FROM fold"""
 def load_epoch_batches(spark: SparkSession, tables_dir: str, seed: int = 42, epoch: int = 1,
                        size: int = 50) -> DataFrame:
     """One epoch of training input: augmented shuffled train batches, ordered test batches."""
-    valid = valid_images(spark, tables_dir)
+    valid = cut_lineage(valid_images(spark, tables_dir))  # feeds the train and test branches
     train = valid.where((F.col("split") == "train") & F.col("label").isNotNull())
     test = valid.where(F.col("split") == "test")
     train = batching.shuffled_batches(train, seed, epoch, size)
