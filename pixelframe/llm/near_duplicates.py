@@ -208,6 +208,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.coalesce(F.coalesce("component_id", "id") == F.col("id"), F.lit(True)).alias("kept"))
 
 
+def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, all columns, without near duplicates of a document with a smaller id."""
+    copies = near_duplicates(docs, id_col, text_col).where("NOT kept").select(F.col(id_col).alias("_copy")).distinct()
+    return docs.join(copies, docs[id_col] == copies["_copy"], "left_anti")
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of the ``documents`` table."""
     return near_duplicates(read_table(spark, tables_dir, "documents"))

@@ -87,6 +87,24 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
 
+    def lines(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Starts and ends of the texts' lines, split at line feeds, and the text of each."""
+        cuts = np.flatnonzero(self.data == 0x0A)
+        starts = np.concatenate([self.text_at[:-1], cuts + 1])
+        ends = np.concatenate([self.text_at[1:], cuts])
+        return np.sort(starts), np.sort(ends), np.sort(np.concatenate([
+            np.arange(len(self.text_at) - 1), np.searchsorted(self.text_at, cuts, "right") - 1]))
+
+    def span_codes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Fingerprint of the bytes of each span."""
+        return _spans(_BYTE_VALUE[self.data], starts, ends)
+
+    def per_text(self, marked: np.ndarray) -> np.ndarray:
+        """How many marked bytes each text has."""
+        total = np.zeros(len(marked) + 1, np.int64)
+        np.cumsum(marked, out=total[1:])
+        return total[self.text_at[1:]] - total[self.text_at[:-1]]
+
     def text_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.first) - 1), self.counts())
 
