@@ -87,6 +87,22 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
 
+    def joined(self, kept: np.ndarray) -> pa.Array:
+        """Each text's kept words (a mask over all words), joined by one space."""
+        at = np.flatnonzero(kept)
+        owner = self.text_of_word()[at]
+        # A kept word that isn't its text's last one takes the white space after it along.
+        more = np.r_[owner[1:] == owner[:-1], False] if len(at) else np.zeros(0, bool)
+        change = np.zeros(len(self.data) + 2, np.int8)
+        change[self.starts[at]] += 1
+        change[self.ends[at] + more] -= 1
+        taken = np.cumsum(change, dtype=np.int8)[:len(self.data)] > 0
+        out = self.data[taken]
+        out[_IS_SPACE[out]] = 0x20
+        offsets = np.r_[0, np.cumsum(self.per_text(taken))]
+        return pa.LargeStringArray.from_buffers(
+            len(offsets) - 1, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(out)).cast(pa.string())
+
     def lines(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Starts and ends of the texts' lines, split at line feeds, and the text of each."""
         cuts = np.flatnonzero(self.data == 0x0A)
