@@ -7,8 +7,9 @@ Parquet.  ``run`` applies the stages in order to the ``documents`` table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.functions import sha2
 
-from pixelframe.llm import byte_pairs, near_duplicates, quality
+from pixelframe.llm import byte_pairs, decontamination, line_duplicates, near_duplicates, quality
 from pixelframe.llm.groups import stored
 from pixelframe.sources.tables import read_table
 
@@ -18,19 +19,31 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return quality.passing(docs)
 
 
+def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut lines that repeat an earlier one, exactly or nearly, out of the texts."""
+    return line_duplicates.without_duplicate_lines(docs)
+
+
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group."""
     return near_duplicates.without_copies(docs)
 
 
+def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that hold an item of the ``benchmark`` table."""
+    return decontamination.without_leaks(docs, read_table(spark, sf_dir, "benchmark"))
+
+
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode what is left as token ids."""
-    return byte_pairs.encode(docs)
+    """Encode what is left; ids and the digest of what they decode to."""
+    return byte_pairs.decode(byte_pairs.encode(docs)).withColumn("decoded_sha256", sha2("decoded", 256)).drop("decoded")
 
 
 STAGES = [
     ("quality rules", quality_rules),
+    ("line dedup", line_dedup),
     ("near dedup", near_dedup),
+    ("decontamination", decontaminate),
     ("tokenize", tokenize),
 ]
 
