@@ -36,7 +36,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode what is left; ids and the digest of what they decode to."""
-    return byte_pairs.decode(byte_pairs.encode(docs)).withColumn("decoded_sha256", sha2("decoded", 256)).drop("decoded")
+    return byte_pairs.encode(docs, decoded=True).withColumn("decoded_sha256", sha2("decoded", 256)).drop("decoded")
 
 
 STAGES = [

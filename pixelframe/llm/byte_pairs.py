@@ -29,9 +29,9 @@ from pixelframe.sources.tables import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Parts of texts that a worker remembers; beyond that it starts anew.
-KNOWN_PARTS = 600_000
+KNOWN_PARTS = 250_000
 #: Bytes of text whose distinct words are merged together.
-LEARN_BYTES = 16 << 20
+LEARN_BYTES = 4 << 20
 
 NO_PAIR = 1 << 40  # above any rank
 
@@ -198,11 +198,12 @@ def _rank_bytes(rank_path: str | None) -> bytes:
 
 
 def encode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-           rank_path: str | None = None) -> DataFrame:
+           rank_path: str | None = None, decoded: bool = False) -> DataFrame:
     """Encode whole texts; special tokens' strings are ordinary text.
 
     Returns per row: the id, ``n_tokens`` and ``ids`` (binary: little-endian
-    unsigned 32-bit integers).  A null text has no tokens.  ``rank_path`` defaults
+    unsigned 32-bit integers); with ``decoded`` also what the ids decode to, from
+    the same worker, which saves a second one and its vocabulary.  A null text has no tokens.  ``rank_path`` defaults
     to the multilingual vocabulary in the folder that TOKENIZER_DIR names.
     """
     # The vocabulary has a fixed size, well under a megabyte.
@@ -218,12 +219,14 @@ def encode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 gc.enable()
                 for chunk in texts.chunks(share, "text"):
                     ids = encoder.encode([t or "" for t in chunk.column("text").to_pylist()])
-                    yield pa.RecordBatch.from_arrays(
-                        [chunk.column("id"), pa.array([len(i) // 4 for i in ids], pa.int64()),
-                         pa.array(ids, pa.binary())], names=["id", "n_tokens", "ids"])
+                    columns = {"id": chunk.column("id"), "n_tokens": pa.array([len(i) // 4 for i in ids], pa.int64()),
+                               "ids": pa.array(ids, pa.binary())}
+                    if decoded:
+                        columns["decoded"] = pa.array(map(encoder.decode, ids), pa.binary())
+                    yield pa.RecordBatch.from_pydict(columns)
 
-    kind = dict(docs.dtypes)["id"]
-    return docs.mapInArrow(run, f"id {kind}, n_tokens bigint, ids binary").withColumnRenamed("id", id_col)
+    schema = f"id {dict(docs.dtypes)['id']}, n_tokens bigint, ids binary" + ", decoded binary" * decoded
+    return docs.mapInArrow(run, schema).withColumnRenamed("id", id_col)
 
 
 def decode(encoded: DataFrame, ids_col: str = "ids", rank_path: str | None = None) -> DataFrame:
@@ -249,5 +252,5 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def digests(docs: DataFrame) -> DataFrame:
     """Encode and decode ``docs``; return doc_id, n_tokens and the SHA-256 of ids and decoded bytes."""
-    return decode(encode(docs)).select(
+    return encode(docs, decoded=True).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
