@@ -11,13 +11,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Bytes of text handled at once; working memory is about 60 times as much.
-CHUNK_BYTES = 1 << 20
+#: Bytes of text handled at once.  Working memory is about 60 times as much and
+#: should fit a core's cache: with 1 MB, line signing takes nearly twice as long.
+CHUNK_BYTES = 1 << 17
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
@@ -44,7 +46,7 @@ class _Powers:
     @classmethod
     def of(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(cls.up) < n:
-            size = max(n, CHUNK_BYTES + 1)
+            size = max(n, 2 * len(cls.up), CHUNK_BYTES + 1)
             for name, base in (("up", _BASE), ("down", _INVERSE)):
                 p = np.full(size, _U(base))
                 p[0] = 1
@@ -52,14 +54,24 @@ class _Powers:
         return cls.up[:n], cls.down[:n]
 
 
-def _spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Polynomial hash of values[start:end] for each span."""
-    up, down = _Powers.of(len(values) + 1)
+def _running(values: np.ndarray) -> np.ndarray:
+    """Running sums from which ``_between`` takes the hash of any span."""
+    up, _ = _Powers.of(len(values) + 1)
     total = np.zeros(len(values) + 1, _U)
     np.cumsum(values * up[:-1], dtype=_U, out=total[1:])
+    return total
+
+
+def _between(total: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    _, down = _Powers.of(len(total))
     return mix((total[ends] - total[starts]) * down[starts])
 
 
+def _spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Polynomial hash of values[start:end] for each span."""
+    return _between(_running(values), starts, ends)
+
+
 @dataclass
 class Words:
     """Words of some texts: text i has the words first[i] to first[i + 1]."""
@@ -113,7 +125,11 @@ class Words:
 
     def span_codes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Fingerprint of the bytes of each span."""
-        return _spans(_BYTE_VALUE[self.data], starts, ends)
+        return _between(self._totals, starts, ends)
+
+    @cached_property
+    def _totals(self) -> np.ndarray:
+        return _running(_BYTE_VALUE[self.data])
 
     def per_text(self, marked: np.ndarray) -> np.ndarray:
         """How many marked bytes each text has."""
