@@ -41,25 +41,23 @@ def invalid_reason() -> Column:
     )
 
 
-def current_images(images: DataFrame) -> DataFrame:
-    """The current row of every image id (latest ``ingested_at``), unchecked."""
-    return latest_per_key(images.select(*IMAGE_COLUMNS), ["image_id"], "ingested_at")
-
-
-def checked_images(images: DataFrame, columns=None) -> DataFrame:
+def checked_images(images: DataFrame, columns=None, computed: dict[str, Column] | None = None) -> DataFrame:
     """Current rows with a ``reason`` column (null when valid).
 
     Validity is a property of a single row, so ``reason`` is computed before
     the shuffle, and only ``columns`` (default: all image columns) travel
     through it.  A job that does not need pixels therefore never shuffles
-    them.
+    them.  ``computed`` adds columns worked out from the whole row (null when
+    it is invalid), also before the shuffle: a few numbers move, not the pixels.
     """
     chosen = IMAGE_COLUMNS if columns is None else columns
     wanted = [c for c in chosen if c not in ("image_id", "ingested_at")]
     # A hash of the whole row breaks ties on ingested_at the same way whichever
     # columns a job carries.
     tie = F.xxhash64(*[F.col(c) for c in IMAGE_COLUMNS]).alias("__tie")
-    pre = images.select("image_id", "ingested_at", *wanted, invalid_reason().alias("reason"), tie)
+    pre = images.select(*IMAGE_COLUMNS, invalid_reason().alias("reason"), tie).select(
+        "image_id", "ingested_at", *wanted, "reason", "__tie",
+        *[F.when(F.col("reason").isNull(), c).alias(name) for name, c in (computed or {}).items()])
     return latest_per_key(pre, ["image_id"], "ingested_at", tie_col="__tie")
 
 
@@ -74,17 +72,18 @@ def quarantined_rows(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull())
 
 
-def current_valid_images(images: DataFrame, columns=None) -> DataFrame:
+def current_valid_images(images: DataFrame, columns=None, computed: dict[str, Column] | None = None) -> DataFrame:
     """One row per image id whose current row passes the schema checks.
 
     ``split`` is normalised to ``train`` or ``test``; all other columns are as
     stored.  Older rows never make an image valid.  ``columns`` limits the
     output (and the shuffle) to the columns a job needs; ``image_id`` and
-    ``ingested_at`` are always kept.
+    ``ingested_at`` are always kept.  ``computed`` adds columns (see
+    ``checked_images``).
     """
-    out = valid_rows(checked_images(images, columns))
+    out = valid_rows(checked_images(images, columns, computed))
     order = ["image_id"] + [c for c in IMAGE_COLUMNS if c in out.columns and c != "image_id"]
-    return out.select(*order)
+    return out.select(*order, *(computed or {}))
 
 
 def validate_images(images: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -111,6 +110,11 @@ def to_tensor(valid: DataFrame) -> DataFrame:
                         scaled_tensor("pixels").alias("tensor"))
 
 
+def means_of(valid: DataFrame) -> Column:
+    """The channel means of ``valid``'s images: its ``means`` column if it has one, else from the pixels."""
+    return F.col("means") if "means" in valid.columns else channel_means_col()
+
+
 def channel_means(valid: DataFrame) -> DataFrame:
     """Average of each scaled channel over all positions of the image."""
-    return valid.select("image_id", channel_means_col().alias("means"))
+    return valid.select("image_id", means_of(valid).alias("means"))

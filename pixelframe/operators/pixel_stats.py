@@ -8,25 +8,27 @@ order rows are combined in.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixelframe.functions.columns import channel_pixel_sums
 from pixelframe.session import cut_lineage
 
 MOMENTUM = 0.1
-# Rows of history a running statistic still feels: (1 - momentum)^512 < 1e-23.
-EMA_HORIZON = 512
-EMA_CHUNK = 1024
+EMA_CHUNK = 1024  # batches that one window folds
 
 
-def image_channel_sums(df: DataFrame) -> DataFrame:
+def channel_sum_columns() -> dict[str, Column]:
     """Per image: values per channel, integer sum and sum of squares per channel."""
-    return df.select(
-        "*",
-        (F.col("height") * F.col("width")).cast("bigint").alias("__hw"),
-        channel_pixel_sums().alias("__s1"),
-        channel_pixel_sums(square=True).alias("__s2"))
+    return {"__hw": (F.col("height") * F.col("width")).cast("bigint"),
+            "__s1": channel_pixel_sums(), "__s2": channel_pixel_sums(square=True)}
+
+
+def image_channel_sums(df: DataFrame) -> DataFrame:
+    return df.select("*", *[c.alias(name) for name, c in channel_sum_columns().items()])
 
 
 def channel_stats(batched: DataFrame) -> DataFrame:
@@ -60,39 +62,62 @@ def channel_stats(batched: DataFrame) -> DataFrame:
         .alias("var_samp"))
 
 
+def _chunk_length(keep: float) -> int:
+    """Batches per chunk: keep^-n must stay within a double's range."""
+    if keep <= 0:
+        return 1
+    return EMA_CHUNK if keep >= 1 else max(1, min(EMA_CHUNK, int(-600 / math.log(keep))))
+
+
 def running_channel_stats(stats: DataFrame, momentum: float = MOMENTUM) -> DataFrame:
     """Fold per-batch statistics in batch order into running mean and variance.
 
     running = (1 - momentum) * running + momentum * batch_value, from mean 0
     and variance 1; a null sample variance leaves the running variance as is.
 
-    The fold is a linear recurrence.  Its effect fades geometrically, so the
-    state after batch t depends (to far below double rounding) only on the
-    last ``EMA_HORIZON`` batches.  Batches are cut into chunks; each chunk also
-    receives a copy of the horizon batches before it and runs the recurrence
-    with window sums inside the chunk.  No window spans more than
-    ``EMA_CHUNK + EMA_HORIZON`` rows, however many batches there are.
+    The fold is a linear recurrence.  Each chunk of at most ``EMA_CHUNK``
+    batches is folded from zero with window sums; the exact state is then
+    carried from chunk to chunk over one small row per chunk, and every batch
+    adds what is left of the state its chunk started from.
     """
-    keep = 1.0 - momentum
-    stats = cut_lineage(stats.select("batch_id", "channel", "mean", "var_samp"))  # read twice
-    base = stats.select("batch_id", "channel", "mean", "var_samp",
-                        F.floor(F.col("batch_id") / EMA_CHUNK).alias("__chunk"))
-    halo = (base.where(F.pmod(F.col("batch_id"), F.lit(EMA_CHUNK)) >= EMA_CHUNK - EMA_HORIZON)
-            .withColumn("__chunk", F.col("__chunk") + 1))
-    rows = base.withColumn("__own", F.lit(True)).unionByName(halo.withColumn("__own", F.lit(False)))
+    keep, m = 1.0 - momentum, F.lit(momentum)
     order = Window.partitionBy("channel", "__chunk").orderBy("batch_id")
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     valid_var = F.col("var_samp").isNotNull()
-    rows = rows.withColumn("__cm", F.row_number().over(order)) \
-        .withColumn("__cv", F.sum(valid_var.cast("int")).over(upto))
-    # x_t scaled by keep^(-count) so that a running sum gives the fold.
-    rows = rows.withColumn("__sm", F.sum(F.col("mean") * F.pow(F.lit(keep), -F.col("__cm"))).over(upto)) \
-        .withColumn("__sv", F.sum(F.when(valid_var, F.col("var_samp") * F.pow(F.lit(keep), -F.col("__cv")))
-                                  .otherwise(0.0)).over(upto))
-    rm = F.pow(F.lit(keep), F.col("__cm")) * (F.lit(0.0) + F.lit(momentum) * F.col("__sm"))
-    rv = F.pow(F.lit(keep), F.col("__cv")) * (F.lit(1.0) + F.lit(momentum) * F.col("__sv"))
-    return rows.where("__own").select("batch_id", "channel", rm.alias("running_mean"),
-                                       rv.alias("running_var"))
+
+    def power(exponent):
+        return F.pow(F.lit(keep), exponent)
+
+    rows = (stats.select("batch_id", "channel", "mean", "var_samp",
+                         F.floor(F.col("batch_id") / _chunk_length(keep)).alias("__chunk"))
+            .withColumn("__cm", F.row_number().over(order))
+            .withColumn("__cv", F.sum(valid_var.cast("int")).over(upto))
+            # x_t scaled by keep^(1 - count) so that a running sum gives the fold.
+            .withColumn("__sm", F.sum(F.col("mean") * power(1 - F.col("__cm"))).over(upto))
+            .withColumn("__sv", F.sum(F.when(valid_var, F.col("var_samp") * power(1 - F.col("__cv")))
+                                      .otherwise(0.0)).over(upto)))
+    rows = cut_lineage(rows.select(  # read twice
+        "batch_id", "channel", "__chunk",
+        (m * F.col("__sm") * power(F.col("__cm") - 1)).alias("__mean"), power(F.col("__cm")).alias("__left_mean"),
+        (m * F.col("__sv") * power(F.greatest(F.col("__cv") - 1, F.lit(0)))).alias("__var"),
+        power(F.col("__cv")).alias("__left_var")))
+    ends = rows.groupBy("channel", "__chunk").agg(
+        F.max_by(F.struct("__mean", "__left_mean", "__var", "__left_var"), "batch_id").alias("end")).select(
+        "channel", "__chunk", "end.*")
+
+    def carry(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("__chunk")
+        mean, var, starts = 0.0, 1.0, []
+        for end in pdf[["__mean", "__left_mean", "__var", "__left_var"]].itertuples(index=False, name=None):
+            starts.append((mean, var))
+            mean, var = end[0] + end[1] * mean, end[2] + end[3] * var
+        return pdf[["channel", "__chunk"]].assign(__mean0=[s[0] for s in starts], __var0=[s[1] for s in starts])
+
+    starts = ends.groupBy("channel").applyInPandas(
+        carry, f"channel {dict(rows.dtypes)['channel']}, __chunk bigint, __mean0 double, __var0 double")
+    return rows.join(starts, ["channel", "__chunk"]).select(
+        "batch_id", "channel", (F.col("__mean") + F.col("__left_mean") * F.col("__mean0")).alias("running_mean"),
+        (F.col("__var") + F.col("__left_var") * F.col("__var0")).alias("running_var"))
 
 
 def pixel_histogram(valid: DataFrame) -> DataFrame:

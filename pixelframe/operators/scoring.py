@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pixelframe.functions import network
-from pixelframe.functions.columns import argmax, channel_means, cross_entropy
+from pixelframe.functions.columns import argmax, cross_entropy
+from pixelframe.operators.images import MIN_SIDE, means_of
 
 MAX_MODEL_VALUES = 64 * 1024 * 1024  # 512 MB of float64 weights
 
@@ -74,7 +75,7 @@ def branch_gates(valid: DataFrame, params: dict[str, np.ndarray]) -> DataFrame:
     """Per image, one sigmoid gate per branch of the first block."""
     w, b = params["block1.gate.weight"], params["block1.gate.bias"]
     z = _linear_over_means(F.col("__m"), w, b)
-    return (valid.select("image_id", channel_means().alias("__m"))
+    return (valid.select("image_id", means_of(valid).alias("__m"))
             .select("image_id", F.transform(z, lambda v: F.lit(1.0) / (F.lit(1.0) + F.exp(-v)))
                     .alias("gates")))
 
@@ -83,11 +84,11 @@ def head_logits(valid: DataFrame, params: dict[str, np.ndarray]) -> DataFrame:
     """Class logits of a model's linear head applied to the image's channel means."""
     if network.block_numbers(params):
         raise ModelError("head_logits needs a model without blocks")
-    return valid.select("image_id", _logits_col(params).alias("logits"))
+    return valid.select("image_id", _logits_col(valid, params).alias("logits"))
 
 
-def _logits_col(params: dict[str, np.ndarray]) -> Column:
-    return _linear_over_means(channel_means(), params["head.weight"], params["head.bias"])
+def _logits_col(valid: DataFrame, params: dict[str, np.ndarray]) -> Column:
+    return _linear_over_means(means_of(valid), params["head.weight"], params["head.bias"])
 
 
 def _network_udf(params: dict[str, np.ndarray], spark, mode: str, upto: int | None = None):
@@ -130,10 +131,13 @@ def block_features(valid: DataFrame, params: dict[str, np.ndarray]) -> DataFrame
         run("pixels", "height", "width").alias("features"))
 
 
-def usable_images(valid: DataFrame, params: dict[str, np.ndarray]) -> DataFrame:
-    """Images large enough for every block of the model (each block halves a side)."""
+def check_sides(valid: DataFrame, params: dict[str, np.ndarray]) -> None:
+    """Refuse images too small for the model: each of its blocks halves a side."""
     side = network.min_side(params)
-    return valid.where((F.col("height") >= side) & (F.col("width") >= side))
+    if side > MIN_SIDE:  # every valid image has sides of MIN_SIDE
+        small = valid.where(F.least("height", "width") < side).count()
+        if small:
+            raise ModelError(f"{small} images have a side under {side}, too small for the model's blocks")
 
 
 def score_images(valid: DataFrame, params: dict[str, np.ndarray],
@@ -146,7 +150,7 @@ def score_images(valid: DataFrame, params: dict[str, np.ndarray],
         run = _network_udf(params, valid.sparkSession, "logits")
         logits = run("pixels", "height", "width")
     else:
-        logits = _logits_col(params)
+        logits = _logits_col(valid, params)
     scored = valid.select("image_id", "split", "label", *extra, logits.alias("logits"))
     return scored.withColumn("prediction", argmax("logits"))
 
@@ -157,7 +161,7 @@ def image_features(valid: DataFrame, params: dict[str, np.ndarray]) -> DataFrame
         run = _network_udf(params, valid.sparkSession, "means")
         feats = run("pixels", "height", "width")
     else:
-        feats = channel_means()
+        feats = means_of(valid)
     return valid.select("image_id", feats.alias("features"))
 
 

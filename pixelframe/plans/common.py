@@ -5,21 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixelframe.functions.columns import channel_means
 from pixelframe.operators import images as image_ops
 from pixelframe.sources import tables
 
 
-def valid_images(spark: SparkSession, tables_dir: str, columns=None) -> DataFrame:
+def valid_images(spark: SparkSession, tables_dir: str, columns=None, computed=None) -> DataFrame:
     """Current valid images of the image table in ``tables_dir``.
 
-    ``columns`` names the image columns the caller needs (default: all).
+    ``columns`` names the image columns the caller needs (default: all);
+    ``computed`` maps names to expressions over the whole image row.
     """
-    return image_ops.current_valid_images(tables.images(spark, tables_dir), columns)
+    return image_ops.current_valid_images(tables.images(spark, tables_dir), columns, computed)
 
 
-def labelled_train(spark: SparkSession, tables_dir: str, columns=None) -> DataFrame:
+def image_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current valid images as (image_id, split, label, ingested_at, means), without pixels."""
+    return valid_images(spark, tables_dir, ["split", "label"], {"means": channel_means()})
+
+
+def labelled_train(spark: SparkSession, tables_dir: str, columns=None, computed=None) -> DataFrame:
     cols = None if columns is None else list(dict.fromkeys([*columns, "split", "label"]))
-    v = valid_images(spark, tables_dir, cols)
+    v = valid_images(spark, tables_dir, cols, computed)
     return v.where((F.col("split") == "train") & F.col("label").isNotNull())
 
 

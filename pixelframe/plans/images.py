@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pixelframe.operators import augment, batching, pixel_stats
 from pixelframe.operators import images as image_ops
 from pixelframe.operators.dedup import latest_per_key
-from pixelframe.plans.common import DRAW_SQL, VALID_IMAGES_SQL, labelled_train, valid_images
+from pixelframe.plans.common import DRAW_SQL, VALID_IMAGES_SQL, image_means, labelled_train, valid_images
 from pixelframe.session import cut_lineage, shared_dir
 from pixelframe.sources import folders, tables
 
@@ -33,10 +33,12 @@ def validate_images(spark: SparkSession, tables_dir: str, out_dir: str | None =
     checked = image_ops.checked_images(tables.images(spark, tables_dir))
     # One pass writes both outcomes; the status folder tells them apart.
     split = F.when(F.col("reason").isNull(), image_ops.normalised_split("split")).otherwise(F.col("split"))
-    (checked.withColumn("split", split)
-     .withColumn("status", F.when(F.col("reason").isNull(), "valid").otherwise("quarantine"))
-     .write.partitionBy("status").parquet(out_dir))
-    return spark.read.parquet(posixpath.join(out_dir, "status=valid")).select(*image_ops.IMAGE_COLUMNS)
+    checked = checked.withColumn("split", split).withColumn(
+        "status", F.when(F.col("reason").isNull(), "valid").otherwise("quarantine"))
+    checked.write.partitionBy("status").parquet(out_dir)
+    # Read from the top: with no valid image there is no folder status=valid.
+    return (spark.read.schema(checked.schema).parquet(out_dir)
+            .where(F.col("status") == "valid").select(*image_ops.IMAGE_COLUMNS))
 
 
 VALIDATE_IMAGES_SQL = f"WITH {VALID_IMAGES_SQL} SELECT * FROM valid"
@@ -70,7 +72,7 @@ FROM valid"""
 
 
 def channel_means(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return image_ops.channel_means(valid_images(spark, tables_dir))
+    return image_ops.channel_means(image_means(spark, tables_dir))
 
 
 CHANNEL_MEANS_SQL = f"""WITH {VALID_IMAGES_SQL}
@@ -185,8 +187,7 @@ SELECT image_id, r::INTEGER AS batch_pos, label, channels, height, width FROM ra
 
 def channel_stats(spark: SparkSession, tables_dir: str, seed: int = 42, epoch: int = 1,
                   size: int = 50) -> DataFrame:
-    train = labelled_train(spark, tables_dir).select("image_id", "channels", "height", "width", "pixels")
-    sums = pixel_stats.image_channel_sums(train).drop("pixels")
+    sums = labelled_train(spark, tables_dir, [], pixel_stats.channel_sum_columns())
     batched = batching.shuffled_batches(sums, seed, epoch, size)
     return pixel_stats.channel_stats(batched)
 

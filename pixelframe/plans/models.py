@@ -6,8 +6,9 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pixelframe.functions import network
 from pixelframe.operators import scoring
-from pixelframe.plans.common import VALID_IMAGES_SQL, valid_images
+from pixelframe.plans.common import VALID_IMAGES_SQL, image_means, valid_images
 from pixelframe.session import shared_dir
 from pixelframe.sources import tables
 
@@ -16,12 +17,17 @@ def _model(spark, tables_dir, model_id):
     return scoring.load_model(tables.model_params(spark, tables_dir), model_id)
 
 
+def _model_inputs(spark, tables_dir, params):
+    """Images as the model needs them: a model without blocks only reads channel means."""
+    return (valid_images if network.block_numbers(params) else image_means)(spark, tables_dir)
+
+
 def branch_gates(spark: SparkSession, tables_dir: str, model_id: str = "mdl-narrow-16") -> DataFrame:
-    return scoring.branch_gates(valid_images(spark, tables_dir), _model(spark, tables_dir, model_id))
+    return scoring.branch_gates(image_means(spark, tables_dir), _model(spark, tables_dir, model_id))
 
 
 def head_logits(spark: SparkSession, tables_dir: str, model_id: str = "mdl-head-rgb") -> DataFrame:
-    return scoring.head_logits(valid_images(spark, tables_dir), _model(spark, tables_dir, model_id))
+    return scoring.head_logits(image_means(spark, tables_dir), _model(spark, tables_dir, model_id))
 
 
 def block_features(spark: SparkSession, tables_dir: str, model_id: str = "mdl-narrow-16") -> DataFrame:
@@ -33,7 +39,7 @@ def score_images(spark: SparkSession, tables_dir: str, model_id: str = "mdl-narr
     """Score every current valid image and write the predictions table."""
     out_dir = out_dir or shared_dir(spark, "score_images", unique=True)
     params = _model(spark, tables_dir, model_id)
-    scored = scoring.score_images(valid_images(spark, tables_dir), params)
+    scored = scoring.score_images(_model_inputs(spark, tables_dir, params), params)
     path = posixpath.join(out_dir, "predictions")
     scored.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -44,7 +50,7 @@ def image_features(spark: SparkSession, tables_dir: str, model_id: str = "mdl-na
     """Extract a feature vector per image and write the feature table."""
     out_dir = out_dir or shared_dir(spark, "image_features", unique=True)
     params = _model(spark, tables_dir, model_id)
-    feats = scoring.image_features(valid_images(spark, tables_dir), params)
+    feats = scoring.image_features(_model_inputs(spark, tables_dir, params), params)
     path = posixpath.join(out_dir, "features")
     feats.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -52,7 +58,7 @@ def image_features(spark: SparkSession, tables_dir: str, model_id: str = "mdl-na
 
 def evaluate_model(spark: SparkSession, tables_dir: str, model_id: str = "mdl-head-rgb") -> DataFrame:
     params = _model(spark, tables_dir, model_id)
-    return scoring.evaluate_scored(scoring.score_images(valid_images(spark, tables_dir), params))
+    return scoring.evaluate_scored(scoring.score_images(_model_inputs(spark, tables_dir, params), params))
 
 
 def count_parameters(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pixelframe.operators import outputs as o
 from pixelframe.plans.common import VALID_IMAGES_SQL, valid_images
+from pixelframe.session import shared_dir
 from pixelframe.sources import tables
 
 
@@ -13,7 +16,10 @@ def _outputs(spark, tables_dir):
     return tables.model_outputs(spark, tables_dir)
 
 
-def validate_model_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def validate_model_outputs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Count problems per model; write current rows that are invalid to ``out_dir/quarantine``."""
+    out_dir = out_dir or shared_dir(spark, "validate_model_outputs", unique=True)
+    o.quarantined_outputs(_outputs(spark, tables_dir)).write.parquet(posixpath.join(out_dir, "quarantine"))
     return o.validate_model_outputs(_outputs(spark, tables_dir),
                                     tables.images(spark, tables_dir).select("image_id"))
 

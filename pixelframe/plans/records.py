@@ -26,11 +26,13 @@ def ingest_record_files(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """
     out_dir = out_dir or shared_dir(spark, "ingest_record_files", unique=True)
     listing = tables.record_files(spark, tables_dir)
-    parts = rf.ingest_records(listing)
-    parts["files"].write.parquet(posixpath.join(out_dir, "files"))
+    rf.record_file_status(listing).select("path", "modification_time", "length", "status").write.parquet(
+        posixpath.join(out_dir, "files"))
     # Accepted and quarantined records come from one pass over the files.
-    rf.cut_with_status(listing).write.partitionBy("status").parquet(posixpath.join(out_dir, "records"))
-    return spark.read.parquet(posixpath.join(out_dir, "records", "status=accepted")).select(*INGEST_COLUMNS)
+    records, path = rf.cut_with_status(listing), posixpath.join(out_dir, "records")
+    records.write.partitionBy("status").parquet(path)
+    return (spark.read.schema(records.schema).parquet(path)
+            .where(F.col("status") == "accepted").select(*INGEST_COLUMNS))
 
 
 def export_record_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -48,7 +50,8 @@ def export_record_files(spark: SparkSession, tables_dir: str, out_dir: str | Non
 def evaluate_uploads(spark: SparkSession, tables_dir: str, model_id: str = "mdl-head-rgb") -> DataFrame:
     """Records, accuracy and mean loss of a stored model per landed upload file."""
     params = scoring.load_model(tables.model_params(spark, tables_dir), model_id)
-    images = rf.ingest_records(tables.record_files(spark, tables_dir))["images"]
+    # Results are per path, so the images need no ids of their own.
+    images = rf.ingest_records(tables.record_files(spark, tables_dir), file_key=F.lit(0))["images"]
     scored = scoring.score_images(images.withColumn("split", F.lit(None).cast("string")),
                                   params, extra=("path",))
     return scoring_per_file(scored)

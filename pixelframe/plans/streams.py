@@ -1,7 +1,7 @@
 """Named streaming jobs.
 
-Each job reads a table as a file stream (one micro-batch per file, oldest
-first), keeps its progress and state under ``work_dir`` and returns the
+Each job reads a table, one file or a folder of files, as a file stream (oldest
+first, ``files_per_trigger`` files per micro-batch), keeps its progress and state under ``work_dir`` and returns the
 current result table once everything available has been processed.  Calling
 a job again with the same ``work_dir`` resumes where it stopped.
 """
@@ -14,12 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pixelframe.operators import scoring
 from pixelframe.session import shared_dir
-from pixelframe.sources import tables
+from pixelframe.sources import folders, tables
 from pixelframe.streaming import jobs
 
 
+FILES_PER_TRIGGER = 100
+
+
 def file_stream(spark: SparkSession, folder: str, name_glob: str = "*.parquet",
-                files_per_trigger: int = 1) -> DataFrame:
+                files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """A Parquet file stream over the files of ``folder`` whose names match ``name_glob``.
 
     The schema is taken from the files already there.
@@ -29,8 +32,10 @@ def file_stream(spark: SparkSession, folder: str, name_glob: str = "*.parquet",
             .option("pathGlobFilter", name_glob).parquet(folder))
 
 
-def _table_glob(name: str) -> str:
-    return f"{name}.parquet"
+def _table_files(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    """Folder and name pattern of a table's files."""
+    path = tables.table_path(tables_dir, name)
+    return (path, "*.parquet") if folders.is_folder(spark, path) else (tables_dir, posixpath.basename(path))
 
 
 def _start(stream: DataFrame, sink, work_dir: str, mode: str = "update"):
@@ -40,29 +45,35 @@ def _start(stream: DataFrame, sink, work_dir: str, mode: str = "update"):
 
 
 def run_epoch_loss(spark: SparkSession, folder: str, work_dir: str,
-                   name_glob: str = "*.parquet") -> DataFrame:
-    q = _start(jobs.epoch_loss_stream(file_stream(spark, folder, name_glob)), jobs.append_sink(work_dir), work_dir)
+                   name_glob: str = "*.parquet",
+        files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    q = _start(jobs.epoch_loss_stream(file_stream(spark, folder, name_glob, files_per_trigger)), jobs.append_sink(work_dir), work_dir)
     jobs.run_to_end(q)
     return jobs.current_summaries(spark, work_dir)
 
 
-def stream_epoch_loss(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_epoch_loss(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+        files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Per-epoch loss summaries maintained from the loss log read as a stream."""
     work_dir = work_dir or shared_dir(spark, "stream_epoch_loss", unique=True)
-    return run_epoch_loss(spark, tables_dir, work_dir, _table_glob("loss_history"))
+    folder, names = _table_files(spark, tables_dir, "loss_history")
+    return run_epoch_loss(spark, folder, work_dir, names, files_per_trigger)
 
 
 def run_peak_accuracy(spark: SparkSession, folder: str, work_dir: str,
-                      name_glob: str = "*.parquet") -> DataFrame:
-    q = _start(jobs.peak_accuracy_stream(file_stream(spark, folder, name_glob)), jobs.append_sink(work_dir), work_dir)
+                      name_glob: str = "*.parquet",
+        files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    q = _start(jobs.peak_accuracy_stream(file_stream(spark, folder, name_glob, files_per_trigger)), jobs.append_sink(work_dir), work_dir)
     jobs.run_to_end(q)
     return jobs.current_peaks(spark, work_dir)
 
 
-def stream_peak_accuracy(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_peak_accuracy(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+        files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Per-run peak test accuracy maintained from the accuracy log read as a stream."""
     work_dir = work_dir or shared_dir(spark, "stream_peak_accuracy", unique=True)
-    return run_peak_accuracy(spark, tables_dir, work_dir, _table_glob("accuracy_history"))
+    folder, names = _table_files(spark, tables_dir, "accuracy_history")
+    return run_peak_accuracy(spark, folder, work_dir, names, files_per_trigger)
 
 
 def run_ingest(spark: SparkSession, listing: DataFrame, work_dir: str) -> DataFrame:
@@ -74,10 +85,11 @@ def run_ingest(spark: SparkSession, listing: DataFrame, work_dir: str) -> DataFr
 
 
 def stream_ingest_record_files(spark: SparkSession, tables_dir: str,
-                               work_dir: str | None = None) -> DataFrame:
+                               work_dir: str | None = None,
+        files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Image rows cut from landed record files, ingested as the listing streams in."""
     work_dir = work_dir or shared_dir(spark, "stream_ingest_record_files", unique=True)
-    listing = file_stream(spark, tables_dir, _table_glob("record_files"))
+    listing = file_stream(spark, *_table_files(spark, tables_dir, "record_files"), files_per_trigger)
     return run_ingest(spark, listing, work_dir)
 
 
@@ -89,16 +101,19 @@ def landing_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int
 
 
 def run_scoring(spark: SparkSession, folder: str, params, work_dir: str,
-                name_glob: str = "*.parquet") -> DataFrame:
-    q = _start(file_stream(spark, folder, name_glob), jobs.scoring_sink(work_dir, params), work_dir,
+                name_glob: str = "*.parquet",
+        files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    q = _start(file_stream(spark, folder, name_glob, files_per_trigger), jobs.scoring_sink(work_dir, params), work_dir,
                mode="append")
     jobs.run_to_end(q)
     return jobs.current_predictions(spark, work_dir)
 
 
 def stream_score_images(spark: SparkSession, tables_dir: str, model_id: str = "mdl-narrow-16",
-                        work_dir: str | None = None) -> DataFrame:
+                        work_dir: str | None = None,
+        files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """A predictions table kept current per image id while images are ingested."""
     work_dir = work_dir or shared_dir(spark, "stream_score_images", unique=True)
     params = scoring.load_model(tables.model_params(spark, tables_dir), model_id)
-    return run_scoring(spark, tables_dir, params, work_dir, _table_glob("images"))
+    folder, names = _table_files(spark, tables_dir, "images")
+    return run_scoring(spark, folder, params, work_dir, names, files_per_trigger)

@@ -22,6 +22,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def children(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
     """Names of the entries directly under ``path`` that start with ``prefix``."""
     fs, p = _fs(spark, path)

@@ -221,10 +221,9 @@ def ingested_images(spark: SparkSession, out_dir: str) -> DataFrame:
     """All accepted image rows appended by the ingest stream, one per (path, record_index)."""
     if not folders.exists(spark, posixpath.join(out_dir, "records")):
         return spark.createDataFrame([], INGEST_SCHEMA)
-    accepted = posixpath.join(out_dir, "records", "*", "*", "status=accepted")
-    rows = (spark.read.schema(f"{INGEST_SCHEMA}, micro_batch bigint")
-            .option("recursiveFileLookup", "true").parquet(accepted))
-    return rows.dropDuplicates(["path", "record_index"]).drop("micro_batch")
+    rows = (spark.read.schema(f"{INGEST_SCHEMA}, micro_batch bigint, attempt string, status string")
+            .parquet(posixpath.join(out_dir, "records")).where(F.col("status") == "accepted"))
+    return rows.dropDuplicates(["path", "record_index"]).drop("micro_batch", "attempt", "status")
 
 
 # ----------------------------------------------------------- image scoring ----

@@ -107,18 +107,19 @@ def test_channel_stats_small_values(spark):
     assert run["running_var"] == pytest.approx(1.366667, abs=1e-6)
 
 
-def test_running_stats_many_batches_match_the_fold(spark):
+@pytest.mark.parametrize("momentum", [0.001, 0.1, 0.5, 1.0])
+def test_running_stats_many_batches_match_the_fold(spark, momentum):
     from pixelframe.operators import pixel_stats
 
     n = 3 * pixel_stats.EMA_CHUNK + 17
     rows = [(b, 0, math.sin(b) + 2, None if b % 97 == 5 else 1 + math.cos(b) ** 2) for b in range(n)]
     stats = spark.createDataFrame(rows, "batch_id bigint, channel int, mean double, var_samp double")
     got = {r["batch_id"]: (r["running_mean"], r["running_var"])
-           for r in pixel_stats.running_channel_stats(stats).collect()}
+           for r in pixel_stats.running_channel_stats(stats, momentum).collect()}
     rm, rv = 0.0, 1.0
     for b, _, m, v in rows:
-        rm = 0.9 * rm + 0.1 * m
-        rv = rv if v is None else 0.9 * rv + 0.1 * v
+        rm = (1 - momentum) * rm + momentum * m
+        rv = rv if v is None else (1 - momentum) * rv + momentum * v
         assert got[b][0] == pytest.approx(rm, rel=1e-9, abs=1e-12)
         assert got[b][1] == pytest.approx(rv, rel=1e-9, abs=1e-12)
 

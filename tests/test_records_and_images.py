@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pixelframe.operators import augment, images as image_ops
 from pixelframe.plans import images as image_jobs
-from pixelframe.plans import records
+from pixelframe.plans import models, outputs, records, streams
 from pixelframe.sources import record_files as rf
 
 
@@ -169,3 +169,31 @@ def test_ordered_batches_of_the_train_split(spark, sf001):
     ids = sorted(r["image_id"] for r in image_jobs.select_split(spark, sf001, "train").collect())
     by_id = {r["image_id"]: (r["batch_id"], r["batch_pos"]) for r in got}
     assert [by_id[i] for i in ids] == [(k // 7, k % 7) for k in range(len(ids))]
+
+
+def test_jobs_with_nothing_valid_return_empty_tables(spark, sf0001, scratch_dir):
+    """Made-up input: images without pixels, and files cut off within a record."""
+    spark.read.parquet(os.path.join(sf0001, "images.parquet")).withColumn(
+        "pixels", F.lit(None).cast("array<smallint>")).write.parquet(os.path.join(scratch_dir, "images.parquet"))
+    spark.read.parquet(os.path.join(sf0001, "record_files.parquet")).withColumn(
+        "length", F.lit(5).cast("bigint")).write.parquet(os.path.join(scratch_dir, "record_files.parquet"))
+    for job in (image_jobs.validate_images, records.ingest_record_files, streams.stream_ingest_record_files):
+        empty, full = job(spark, scratch_dir), job(spark, sf0001)
+        assert empty.count() == 0 < full.count()
+        assert empty.dtypes == full.dtypes
+
+
+def test_invalid_model_outputs_are_set_aside(spark, odd, scratch_dir):
+    outputs.validate_model_outputs(spark, odd, out_dir=scratch_dir)
+    aside = spark.read.parquet(os.path.join(scratch_dir, "quarantine")).groupBy("model_id", "reason").count()
+    counted = outputs.validate_model_outputs(spark, odd).where(
+        "problem in ('null_logits', 'wrong_length', 'not_finite', 'bad_label')")
+    assert sorted(map(tuple, aside.collect())) == sorted(map(tuple, counted.collect())) != []
+
+
+@pytest.mark.parametrize("job", [image_jobs.channel_means, image_jobs.channel_stats, models.head_logits,
+                                 models.branch_gates, models.evaluate_model])
+def test_pixels_stay_out_of_the_shuffle(spark, sf0001, job):
+    plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    above_scan = [line for line in plan.splitlines() if "Aggregate" in line]
+    assert not any("pixels#" in line.split("functions=")[-1] for line in above_scan)

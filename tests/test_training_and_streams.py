@@ -133,6 +133,47 @@ def test_peak_stream_survives_a_restart(spark, sf001, scratch_dir):
     assert_same(final, history.PEAK_ACCURACY_SQL, sf001)
 
 
+def table_folder(spark, tables_dir, name, out_dir):
+    """A tables folder in which ``name`` is a folder of several files, as Spark writes it."""
+    whole = spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+    whole.repartition(3).write.parquet(os.path.join(out_dir, f"{name}.parquet"))
+    return out_dir
+
+
+def test_streams_read_tables_of_several_files(spark, sf001, scratch_dir):
+    loss = table_folder(spark, sf001, "loss_history", os.path.join(scratch_dir, "loss"))
+    assert_same(streams.stream_epoch_loss(spark, loss, files_per_trigger=2), history.EPOCH_LOSS_SUMMARY_SQL, sf001)
+    accuracy = table_folder(spark, sf001, "accuracy_history", os.path.join(scratch_dir, "accuracy"))
+    assert_same(streams.stream_peak_accuracy(spark, accuracy), history.PEAK_ACCURACY_SQL, sf001)
+    files = table_folder(spark, sf001, "record_files", os.path.join(scratch_dir, "files"))
+    got = streams.stream_ingest_record_files(spark, files, files_per_trigger=1)
+    assert got.count() == streams.stream_ingest_record_files(spark, sf001).count() > 0
+
+
+def test_score_stream_reads_a_table_of_several_files(spark, sf0001, scratch_dir):
+    from pixelframe.plans import models
+
+    folder = table_folder(spark, sf0001, "images", scratch_dir)
+    table_folder(spark, sf0001, "model_params", scratch_dir)
+    got = streams.stream_score_images(spark, folder, "mdl-head-rgb", files_per_trigger=1)
+    want = models.score_images(spark, sf0001, "mdl-head-rgb")
+    assert ({(r["image_id"], r["prediction"]) for r in got.collect()}
+            == {(r["image_id"], r["prediction"]) for r in want.collect()})
+
+
+def test_a_trained_network_can_be_scored(spark, sf0001, scratch_dir):
+    from pixelframe.operators import scoring
+    from pixelframe.operators.network_training import NetRun
+    from pixelframe.plans.common import valid_images
+
+    accuracy = train_jobs.fit(spark, sf0001, blocks=(4,), epochs=1, run_dir=scratch_dir, run_id="small",
+                              batches_per_step=2)
+    assert {(r["run_id"], r["epoch"]) for r in accuracy.collect()} == {("small", 0), ("small", 1)}
+    params = scoring.load_model(NetRun(spark, scratch_dir, "small").model(), "small")
+    valid = valid_images(spark, sf0001)
+    assert scoring.score_images(valid, params).where("prediction between 0 and 9").count() == valid.count() > 0
+
+
 def test_ingest_stream_equals_batch_ingest(spark, sf001, scratch_dir):
     from pixelframe.sources import record_files as rf
     from pixelframe.sources import tables
