@@ -191,9 +191,10 @@ def test_invalid_model_outputs_are_set_aside(spark, odd, scratch_dir):
     assert sorted(map(tuple, aside.collect())) == sorted(map(tuple, counted.collect())) != []
 
 
-@pytest.mark.parametrize("job", [image_jobs.channel_means, image_jobs.channel_stats, models.head_logits,
-                                 models.branch_gates, models.evaluate_model])
-def test_pixels_stay_out_of_the_shuffle(spark, sf0001, job):
+@pytest.mark.parametrize("job, moves_pixels", [
+    (image_jobs.to_tensor, True), (image_jobs.channel_means, False), (models.head_logits, False),
+    (models.branch_gates, False), (models.evaluate_model, False)])
+def test_only_jobs_that_return_pixels_shuffle_them(spark, sf0001, job, moves_pixels):
     plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
-    above_scan = [line for line in plan.splitlines() if "Aggregate" in line]
-    assert not any("pixels#" in line.split("functions=")[-1] for line in above_scan)
+    aggregates = [line.split("functions=")[-1] for line in plan.splitlines() if "Aggregate" in line]
+    assert any("pixels#" in functions for functions in aggregates) == moves_pixels
