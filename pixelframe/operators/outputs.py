@@ -142,7 +142,7 @@ def per_class_accuracy(valid: DataFrame, class_names: DataFrame) -> DataFrame:
         F.count("*").alias("rows"),
         F.count_if(F.col("prediction") == F.col("label")).alias("correct"))
     names = class_names.select(F.col("class_id").alias("label"), "name")
-    return agg.join(F.broadcast(names), "label", "left").select(
+    return agg.join(names, "label", "left").select(
         "model_id", "label", "name", "rows", "correct",
         (F.col("correct") / F.col("rows")).alias("accuracy"))
 
