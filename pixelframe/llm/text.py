@@ -26,6 +26,8 @@ _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+_IS_INNER = ~_IS_SPACE
+_IS_FIRST = (np.arange(256) & 0xC0) != 0x80  # of the bytes of a character in UTF-8
 _BYTE_VALUE = np.random.default_rng(7).integers(1, 1 << 63, 256).astype(_U)
 _FOLDED_VALUE = _BYTE_VALUE.copy()
 _FOLDED_VALUE[65:91] = _BYTE_VALUE[97:123]
@@ -73,11 +75,60 @@ def _spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarr
 
 
 @dataclass
-class Words:
-    """Words of some texts: text i has the words first[i] to first[i + 1]."""
+class Texts:
+    """Some texts as bytes."""
 
     data: np.ndarray  #: the texts' bytes, end to end
     text_at: np.ndarray  #: where each text starts in data, and the end
+
+    def lines(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Starts and ends of the texts' lines, split at line feeds, and the text of each."""
+        cuts = np.flatnonzero(self.data == 0x0A)
+        starts = np.concatenate([self.text_at[:-1], cuts + 1])
+        ends = np.concatenate([self.text_at[1:], cuts])
+        return np.sort(starts), np.sort(ends), np.sort(np.concatenate([
+            np.arange(len(self.text_at) - 1), np.searchsorted(self.text_at, cuts, "right") - 1]))
+
+    def have_words(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Which spans of bytes hold something other than white space."""
+        found = starts < ends
+        found[found] = _IS_INNER[self.data[starts[found]]]
+        left = np.flatnonzero(~found & (starts < ends))  # those that begin with white space
+        if len(left):
+            inner = np.r_[np.flatnonzero(_IS_INNER[self.data]), len(self.data)]
+            found[left] = inner[np.searchsorted(inner, starts[left])] < ends[left]
+        return found
+
+    def span_codes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Fingerprint of the bytes of each span."""
+        return _between(self._totals, starts, ends)
+
+    def shingles(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where each character starts, and the fingerprint of the ``size`` characters from it on.
+
+        Those that would pass the end of the data have no fingerprint.
+        """
+        at = np.flatnonzero(_IS_FIRST[self.data])
+        totals = self._totals[np.r_[at, len(self.data)]]
+        n = max(0, len(totals) - size)
+        _, down = _Powers.of(len(self._totals))
+        return at, mix((totals[size:] - totals[:n]) * down[at[:n]])
+
+    @cached_property
+    def _totals(self) -> np.ndarray:
+        return _running(_BYTE_VALUE[self.data])
+
+    def per_text(self, marked: np.ndarray) -> np.ndarray:
+        """How many marked bytes each text has."""
+        total = np.zeros(len(marked) + 1, np.int64)
+        np.cumsum(marked, out=total[1:])
+        return total[self.text_at[1:]] - total[self.text_at[:-1]]
+
+
+@dataclass
+class Words(Texts):
+    """Words of some texts: text i has the words first[i] to first[i + 1]."""
+
     starts: np.ndarray  #: byte offsets of the words in data
     ends: np.ndarray
     first: np.ndarray
@@ -115,28 +166,6 @@ class Words:
         return pa.LargeStringArray.from_buffers(
             len(offsets) - 1, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(out)).cast(pa.string())
 
-    def lines(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Starts and ends of the texts' lines, split at line feeds, and the text of each."""
-        cuts = np.flatnonzero(self.data == 0x0A)
-        starts = np.concatenate([self.text_at[:-1], cuts + 1])
-        ends = np.concatenate([self.text_at[1:], cuts])
-        return np.sort(starts), np.sort(ends), np.sort(np.concatenate([
-            np.arange(len(self.text_at) - 1), np.searchsorted(self.text_at, cuts, "right") - 1]))
-
-    def span_codes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Fingerprint of the bytes of each span."""
-        return _between(self._totals, starts, ends)
-
-    @cached_property
-    def _totals(self) -> np.ndarray:
-        return _running(_BYTE_VALUE[self.data])
-
-    def per_text(self, marked: np.ndarray) -> np.ndarray:
-        """How many marked bytes each text has."""
-        total = np.zeros(len(marked) + 1, np.int64)
-        np.cumsum(marked, out=total[1:])
-        return total[self.text_at[1:]] - total[self.text_at[:-1]]
-
     def text_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.first) - 1), self.counts())
 
