@@ -6,9 +6,10 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pixelframe.operators import calibration
 from pixelframe.operators import outputs as o
 from pixelframe.plans.common import VALID_IMAGES_SQL, valid_images
-from pixelframe.session import shared_dir
+from pixelframe.session import cut_lineage, shared_dir
 from pixelframe.sources import tables
 
 
@@ -41,6 +42,19 @@ def evaluate_metric(spark: SparkSession, tables_dir: str) -> DataFrame:
                              valid_images(spark, tables_dir, ["split"]))
 
 
+def calibrate_outputs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit a temperature per model on train images and report its effect on test images.
+
+    Also writes every counted output with its calibrated class probabilities to ``out_dir``.
+    """
+    out_dir = out_dir or shared_dir(spark, "calibrate_outputs", unique=True)
+    rows = cut_lineage(o.valid_outputs(_outputs(spark, tables_dir)).join(
+        valid_images(spark, tables_dir, ["split"]).select("image_id", "split"), "image_id"))
+    done = calibration.calibrated(rows, calibration.fit_temperatures(rows))
+    done.write.parquet(out_dir)
+    return calibration.calibration_report(spark.read.schema(done.schema).parquet(out_dir))
+
+
 def per_class_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return o.per_class_accuracy(o.valid_outputs(_outputs(spark, tables_dir)),
                                 tables.class_names(spark, tables_dir))

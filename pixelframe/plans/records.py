@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from pixelframe.functions.columns import cross_entropy
 from pixelframe.operators import scoring
+from pixelframe.operators.images import current_valid_images
 from pixelframe.plans.common import valid_images
-from pixelframe.session import shared_dir
+from pixelframe.session import cut_lineage, shared_dir
 from pixelframe.sources import record_files as rf
 from pixelframe.sources import tables
 
@@ -25,16 +26,60 @@ def ingest_record_files(spark: SparkSession, tables_dir: str, out_dir: str | Non
     status report (truncated and empty files yield no rows).
     """
     out_dir = out_dir or shared_dir(spark, "ingest_record_files", unique=True)
-    listing = tables.record_files(spark, tables_dir)
+    return _ingest(tables.record_files(spark, tables_dir), out_dir)
+
+
+def _ingest(listing: DataFrame, out_dir: str) -> DataFrame:
     rf.record_file_status(listing).select("path", "modification_time", "length", "status").write.parquet(
         posixpath.join(out_dir, "files"))
     # Accepted and quarantined records come from one pass over the files.
     records, path = rf.cut_with_status(listing), posixpath.join(out_dir, "records")
     records.write.partitionBy("status").parquet(path)
-    return (spark.read.schema(records.schema).parquet(path)
+    return (listing.sparkSession.read.schema(records.schema).parquet(path)
             .where(F.col("status") == "accepted").select(*INGEST_COLUMNS))
 
 
+def add_uploads(spark: SparkSession, tables_dir: str, split: str = "train", images: DataFrame | None = None,
+                out_dir: str | None = None) -> DataFrame:
+    """Merge the images of landed upload files into the image table; return the merged table.
+
+    ``images`` is the table to merge into (default: the one in ``tables_dir``);
+    its current valid rows stay as they are.  A record becomes an image of
+    ``split`` with its file's path as ``source`` and the file's modification
+    time.  A file whose images ``images`` has already, from an earlier merge, is
+    not added again.  Writes the merged table to ``out_dir/images``, and the file
+    report and all records with their status to ``out_dir/uploads``.
+    """
+    if split not in ("train", "test"):
+        raise ValueError("split must be 'train' or 'test'")
+    out_dir = out_dir or shared_dir(spark, "add_uploads", unique=True)
+    images = tables.images(spark, tables_dir) if images is None else images
+    listing = tables.record_files(spark, tables_dir)
+    landed = listing.select("path", "modification_time")
+    # Only names and times are compared, so that file contents are not shuffled for it.
+    merged = cut_lineage(landed.join(images.select(
+        F.col("source").alias("path"), F.col("ingested_at").alias("modification_time")),
+        ["path", "modification_time"], "left_semi"))
+    records = _ingest(listing.join(merged, ["path", "modification_time"], "left_anti"),
+                      posixpath.join(out_dir, "uploads"))
+    # Records are numbered from 0; they move past the ids that are taken.
+    taken = images.agg(F.min("image_id").alias("low"), F.max("image_id").alias("high")).first()
+    numbers = records.agg(F.max("image_id")).first()[0] or 0
+    if max(taken.high or 0, 0) + numbers + 1 < 1 << 63:
+        image_id = F.col("image_id") + F.lit(max(taken.high or 0, 0) + 1)
+    elif min(taken.low, 0) - numbers - 1 >= -(1 << 63):
+        image_id = F.lit(min(taken.low, 0) - 1) - F.col("image_id")
+    else:
+        raise ValueError("the image table leaves no range of ids for the uploads")
+    uploads = records.join(landed, "path").select(
+        image_id.alias("image_id"), F.lit(split).alias("split"), "label", "channels", "height", "width", "pixels",
+        F.col("path").alias("source"), F.col("modification_time").alias("ingested_at"))
+    table = current_valid_images(images).unionByName(uploads)
+    path = posixpath.join(out_dir, "images")
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
 def export_record_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write labelled 3x32x32 images as record files; return the record layout."""
     out_dir = out_dir or shared_dir(spark, "export_record_files", unique=True)
