@@ -229,7 +229,7 @@ def ingested_images(spark: SparkSession, out_dir: str) -> DataFrame:
 # ----------------------------------------------------------- image scoring ----
 
 PREDICTION_SCHEMA = ("image_id bigint, ingested_at timestamp, valid boolean, split string, "
-                     "label int, logits array<double>, prediction int")
+                     "label int, logits array<double>, prediction int, reason string")
 
 
 def scoring_sink(out_dir: str, params: dict[str, np.ndarray]):
@@ -239,12 +239,12 @@ def scoring_sink(out_dir: str, params: dict[str, np.ndarray]):
         good = image_ops.valid_rows(checked)
         scored = scoring.score_images(good, params, extra=("ingested_at",))
         valid_part = scored.select("image_id", "ingested_at", F.lit(True).alias("valid"), "split",
-                                   "label", "logits", "prediction")
+                                   "label", "logits", "prediction", F.lit(None).cast("string").alias("reason"))
         bad_part = image_ops.quarantined_rows(checked).select(
             "image_id", "ingested_at", F.lit(False).alias("valid"),
             F.lit(None).cast("string").alias("split"), F.lit(None).cast("int").alias("label"),
             F.lit(None).cast("array<double>").alias("logits"),
-            F.lit(None).cast("int").alias("prediction"))
+            F.lit(None).cast("int").alias("prediction"), "reason")
         append_sink(out_dir)(valid_part.unionByName(bad_part), micro_batch)
     return write
 
@@ -254,3 +254,10 @@ def current_predictions(spark: SparkSession, out_dir: str) -> DataFrame:
     rows = read_updates(spark, out_dir, PREDICTION_SCHEMA).drop("micro_batch")
     latest = latest_per_key(rows, ["image_id"], "ingested_at")
     return latest.where("valid").select("image_id", "split", "label", "logits", "prediction")
+
+
+def quarantined_images(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Images whose latest row seen is invalid, with the reason."""
+    rows = read_updates(spark, out_dir, PREDICTION_SCHEMA).drop("micro_batch")
+    return latest_per_key(rows, ["image_id"], "ingested_at").where("NOT valid").select(
+        "image_id", "ingested_at", "reason")

@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 from oracle import assert_same
 from pixelframe.operators import training as tr
 from pixelframe.operators.batching import shuffled_batches
+from pixelframe.operators.images import checked_images, quarantined_rows
 from pixelframe.plans import history, streams
 from pixelframe.plans import training as train_jobs
+from pixelframe.sources import tables
+from pixelframe.streaming.jobs import quarantined_images
 
 
 def brute_force_head(train_pdf: pd.DataFrame, epochs: int, rate=0.003, size=50, seed=42):
@@ -155,10 +158,13 @@ def test_score_stream_reads_a_table_of_several_files(spark, sf0001, scratch_dir)
 
     folder = table_folder(spark, sf0001, "images", scratch_dir)
     table_folder(spark, sf0001, "model_params", scratch_dir)
-    got = streams.stream_score_images(spark, folder, "mdl-head-rgb", files_per_trigger=1)
+    got = streams.stream_score_images(spark, folder, "mdl-head-rgb", f"{scratch_dir}/work", files_per_trigger=1)
     want = models.score_images(spark, sf0001, "mdl-head-rgb")
     assert ({(r["image_id"], r["prediction"]) for r in got.collect()}
             == {(r["image_id"], r["prediction"]) for r in want.collect()})
+    bad = quarantined_images(spark, f"{scratch_dir}/work").select("image_id", "reason")
+    expected = quarantined_rows(checked_images(tables.images(spark, sf0001))).select("image_id", "reason")
+    assert sorted(map(tuple, bad.collect())) == sorted(map(tuple, expected.collect()))
 
 
 def test_a_trained_network_can_be_scored(spark, sf0001, scratch_dir):
