@@ -1,8 +1,10 @@
 """Training documents that contain benchmark items, also edited or paraphrased ones.
 
-Rare word n-grams of the test items are seeds: where a document has one, the
-passage around it is aligned with the item word by word (Smith-Waterman), so
-changed, missing and added words lower the score but don't hide the copy.
+Word n-grams of the test items are seeds: where a document has one, the passage
+around it is aligned with the item word by word (Smith-Waterman), so changed,
+missing and added words lower the score but don't hide the copy.  Common seeds
+count too, so what is found in a document doesn't depend on the others; passages
+with too few of the item's words to reach the score are left out beforehand.
 
 The items are the small side.  They are sent to the tasks in blocks of bounded
 size, so documents are never shuffled; a larger benchmark takes more passes.
@@ -24,9 +26,6 @@ from pixelframe.sources.tables import read_table
 SEED_WORDS = 3
 #: Bytes of item text sent to the tasks at once.
 BLOCK_BYTES = 8 << 20
-#: A seed is rare unless so many times more documents have it than have the item's median seed.
-#: It is judged within its item: a leaked item, however often copied, keeps all its seeds.
-COMMON = 20
 #: Share of an item's best possible alignment score that counts as a leak.
 LEAK = 0.4
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -93,10 +92,14 @@ def _padded(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, fill: int,
     return np.where(full, codes[np.where(full, index, 0)], np.uint64(fill))
 
 
-def _leaks(words: texts.Words, items: Items, rare: np.ndarray, least: float) -> tuple[np.ndarray, ...]:
+def _shared(passages: np.ndarray, items: np.ndarray) -> np.ndarray:
+    """How many words of each item its passage has anywhere: no alignment matches more."""
+    return sum((passages == items[:, k:k + 1]).any(1).astype(np.int64) for k in range(items.shape[1]))
+
+
+def _leaks(words: texts.Words, items: Items, least: float) -> tuple[np.ndarray, ...]:
     """Text, item, score share, first and last + 1 word of each leaked passage."""
     at, seed = items.hits(words)
-    at, seed = at[rare[seed]], seed[rare[seed]]
     item, owner = items.seed_item[seed], words.text_of_word()[at]
     order = np.lexsort((at, item, owner))
     at, item, owner = at[order], item[order], owner[order]
@@ -110,19 +113,34 @@ def _leaks(words: texts.Words, items: Items, rare: np.ndarray, least: float) ->
         owner, item = owner[heads], item[heads]
         starts = np.maximum(at[heads] - sizes[item], words.first[owner])
         ends = np.minimum(at[tails] + SEED_WORDS + sizes[item], words.first[owner + 1])
-        order = np.argsort(ends - starts, kind="stable")
-        cells = np.cumsum((ends - starts)[order]) // CELLS
-        for part in np.split(order, np.flatnonzero(np.diff(cells)) + 1):
-            a, b, own = starts[part], ends[part], item[part]
-            low, high = items.first[own], items.first[own + 1]
-            score, end = align(_padded(words.codes, a, b, 0), _padded(items.codes, low, high, 1))
-            share = score / (MATCH * (high - low))
-            leak = share >= least
-            if leak.any():
-                a, end, low, high = a[leak], (a + end)[leak], low[leak], high[leak]
-                # Aligned backwards from its end, the passage shows where it starts.
-                _, length = align(_padded(words.codes, a, end, 0, True), _padded(items.codes, low, high, 1, True))
-                found.append((owner[part][leak], own[leak], share[leak], end - length, end))
+        while len(owner):
+            rest: list[tuple[np.ndarray, ...]] = []
+            order = np.argsort(ends - starts, kind="stable")
+            cells = np.cumsum((ends - starts)[order]) // CELLS
+            for part in np.split(order, np.flatnonzero(np.diff(cells)) + 1):
+                a, b, own, text = starts[part], ends[part], item[part], owner[part]
+                low, high = items.first[own], items.first[own + 1]
+                passage, whole = _padded(words.codes, a, b, 0), _padded(items.codes, low, high, 1)
+                able = _shared(passage, whole) / (high - low) >= least
+                if not able.any():
+                    continue
+                a, b, own, text, low, high = (x[able] for x in (a, b, own, text, low, high))
+                score, end = align(passage[able], whole[able])
+                share = score / (MATCH * (high - low))
+                leak = (share >= least) & (score >= MATCH * SEED_WORDS)  # a seed's worth at least
+                if leak.any():
+                    a, b, own, text, low, high = (x[leak] for x in (a, b, own, text, low, high))
+                    end = a + end[leak]
+                    # Aligned backwards from its end, the passage shows where it starts.
+                    _, length = align(_padded(words.codes, a, end, 0, True), _padded(items.codes, low, high, 1, True))
+                    found.append((text, own, share[leak], end - length, end))
+                    # What lies before and after it may hold the item again.
+                    rest += [(text, own, a, end - length), (text, own, end, b)]
+            if not rest:
+                break
+            owner, item, starts, ends = (np.concatenate(x) for x in zip(*rest))
+            left = ends - starts >= SEED_WORDS
+            owner, item, starts, ends = owner[left], item[left], starts[left], ends[left]
     if not found:
         none = np.zeros(0, np.int64)
         return none, none, np.zeros(0), none, none
@@ -159,32 +177,11 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
 def _block_leaks(docs: DataFrame, block: Items, least: float, schema: str) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(block)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(sent.value.seeds), np.int64)
-        for batch in batches:
-            for chunk in texts.chunks(batch, "text"):
-                words = texts.words(chunk.column("text"))
-                at, seed = sent.value.hits(words)
-                pairs = np.unique(words.text_of_word()[at] * len(total) + seed)
-                total += np.bincount(pairs % len(total), minlength=len(total))
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["seed", "n"])
-
-    common = np.zeros(len(block.seeds))
-    for row in docs.select("text").mapInArrow(count, "seed bigint, n bigint").groupBy("seed").agg(
-            F.sum("n").alias("n")).collect():  # at most one row per seed of the block
-        common[row["seed"]] = row["n"]
-    rare = np.zeros(len(common), bool)
-    order = np.argsort(block.seed_item, kind="stable")
-    for own in np.split(order, np.flatnonzero(np.diff(block.seed_item[order])) + 1):
-        rare[own] = common[own] <= COMMON * max(1, np.median(common[own]))
-    marked = docs.sparkSession.sparkContext.broadcast(rare)
-
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in texts.chunks(batch, "text"):
                 words = texts.words(chunk.column("text"))
-                owner, item, score, start, end = _leaks(words, sent.value, marked.value, least)
+                owner, item, score, start, end = _leaks(words, sent.value, least)
                 base = words.first[owner]
                 yield pa.RecordBatch.from_arrays(
                     [chunk.column("id").take(pa.array(owner)), pa.array(sent.value.ids[item]), pa.array(score),
