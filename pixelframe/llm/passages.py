@@ -70,13 +70,13 @@ def _prefixes(min_words: int, count_only: bool):
                     found, count = np.unique(group, return_counts=True)
                     yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(count)], names=["grp", "n"])
                 elif len(group):
-                    # Six bytes tell the suffixes of one group apart.
-                    packed = codes.view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+                    # Whole fingerprints: a phrase in many documents has so many suffixes that fewer bytes would clash.
+                    packed = codes.tobytes()
                     rows = pa.array(owner)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(group), chunk.column("id").take(rows), chunk.column("code").take(rows),
                          pa.array((starts - words.first[owner]).astype(np.int32)),
-                         pa.array([packed[6 * a:6 * b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary())],
+                         pa.array([packed[8 * a:8 * b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary())],
                         names=["grp", "id", "code", "start", "suffixes"])
     return split
 
@@ -84,12 +84,11 @@ def _prefixes(min_words: int, count_only: bool):
 def _unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Fingerprints of a table's suffixes, the row of each, and its word position."""
     column = table.column("suffixes").to_pylist()
-    sizes = np.array([len(s) // 6 for s in column], np.int64)
-    codes = np.zeros((sizes.sum(), 8), np.uint8)
-    codes[:, :6] = np.frombuffer(b"".join(column), np.uint8).reshape(-1, 6)
+    sizes = np.array([len(s) // 8 for s in column], np.int64)
+    codes = np.frombuffer(b"".join(column), _U)
     row = np.repeat(np.arange(len(sizes)), sizes)
     step = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    return codes.view(_U).ravel(), row, np.asarray(table.column("start"))[row] + step
+    return codes, row, np.asarray(table.column("start"))[row] + step
 
 
 def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS, group_rows: int = GROUP_ROWS) -> DataFrame:
