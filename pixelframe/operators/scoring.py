@@ -15,9 +15,11 @@ adds no shuffle.
 from __future__ import annotations
 
 from functools import reduce
+from uuid import uuid4
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.model_cache import ModelCache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -202,22 +204,36 @@ def invalid_parameter_arrays(model_params: DataFrame) -> DataFrame:
         "model_id", "name", "shape", F.size("values").alias("values_length"))
 
 
-def score_with(valid: DataFrame, make_predict_fn, num_classes: int = 10, batch_size: int = 64,
-               side: int = 32) -> DataFrame:
-    """Score images with a user's own model through ``predict_batch_udf``.
+def score_with(valid: DataFrame, make_predict_fn, num_classes: int = 10, batch_size: int = 64) -> DataFrame:
+    """Score images of any size with a user's own model.
 
-    ``make_predict_fn`` returns a function from a float array [n, 3, side,
-    side] (scaled pixels) to logits [n, num_classes]; Spark calls it once per
-    executor Python worker and feeds it Arrow batches of ``batch_size``
-    images.  Only images of the given side are scored.
+    ``make_predict_fn`` returns a function from a float array [n, 3, height,
+    width] (scaled pixels) to logits [n, num_classes].  It is called once per
+    executor Python worker; its function then gets up to ``batch_size`` images
+    of one height and width at a time.
     """
-    from pyspark.ml.functions import predict_batch_udf
+    key = uuid4()
 
-    predict = predict_batch_udf(make_predict_fn, return_type=T.ArrayType(T.FloatType()),
-                                batch_size=batch_size, input_tensor_shapes=[[3, side, side]])
-    rows = valid.where((F.col("height") == side) & (F.col("width") == side))
-    tensor = F.transform("pixels", lambda v: (v.cast("float") / F.lit(255.0)).cast("float"))
-    scored = rows.select("image_id", "split", "label", predict(tensor).alias("__out"))
+    @F.pandas_udf(T.ArrayType(T.FloatType()))
+    def run(pixels: pd.Series, height: pd.Series, width: pd.Series) -> pd.Series:
+        predict = ModelCache.get(key)
+        if predict is None:
+            predict = make_predict_fn()
+            ModelCache.add(key, predict)
+        out = [None] * len(pixels)
+        shapes = pd.DataFrame({"h": height.to_numpy(), "w": width.to_numpy()})
+        for (h, w), idx in shapes.groupby(["h", "w"]).indices.items():
+            for start in range(0, len(idx), batch_size):
+                part = idx[start:start + batch_size]
+                x = network.images_to_array([pixels.iat[i] for i in part], 3, int(h), int(w))
+                y = np.asarray(predict(x.astype(np.float32)), np.float32)
+                if len(y) != len(part):
+                    raise ModelError(f"the model gave {len(y)} rows of logits for {len(part)} images")
+                for j, i in enumerate(part):
+                    out[i] = y[j]
+        return pd.Series(out)
+
+    scored = valid.select("image_id", "split", "label", run("pixels", "height", "width").alias("__out"))
     return scored.select("image_id", "split", "label",
                          F.transform("__out", lambda v: v.cast("double")).alias("logits")
                          ).withColumn("prediction", argmax("logits"))

@@ -115,8 +115,8 @@ def test_user_model_scoring_matches_the_builtin_head(spark, sf001):
 
     valid = image_jobs.valid_images(spark, sf001)
     got = {r["image_id"]: r for r in scoring.score_with(valid, make_predict_fn).collect()}
-    want = {r["image_id"]: r for r in scoring.score_images(
-        valid.where((F.col("height") == 32) & (F.col("width") == 32)), params).collect()}
+    want = {r["image_id"]: r for r in scoring.score_images(valid, params).collect()}
     assert set(got) == set(want) and got
+    assert valid.select("height", "width").distinct().count() > 1  # images of every size are scored
     for i in want:
         assert np.allclose(got[i]["logits"], want[i]["logits"], atol=1e-5)
