@@ -17,6 +17,8 @@ the stored running statistics and no dropout.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -83,19 +85,48 @@ def gates(x: np.ndarray, weight: np.ndarray, bias: np.ndarray) -> np.ndarray:
     return sigmoid(m @ weight.T + bias)
 
 
+def pooled_branches(x: np.ndarray, params: dict[str, np.ndarray], b: int) -> Iterator[np.ndarray]:
+    """Max-pooled convolution of each branch of a block, before its batch norm."""
+    for l in range(len(params[f"block{b}.gate.bias"])):
+        p = f"block{b}.branch{l}.conv."
+        yield maxpool(conv2d(x, params[p + "weight"], params[p + "bias"]))
+
+
+def branch_outputs(x: np.ndarray, params: dict[str, np.ndarray], b: int) -> Iterator[np.ndarray]:
+    """What each branch adds to a block's output in evaluation mode."""
+    g = gates(x, params[f"block{b}.gate.weight"], params[f"block{b}.gate.bias"])
+    for l, y in enumerate(pooled_branches(x, params, b)):
+        p = f"block{b}.branch{l}.bn."
+        y = batch_norm_eval(y, params[p + "weight"], params[p + "bias"],
+                            params[p + "running_mean"], params[p + "running_var"])
+        yield np.maximum(y, 0.0) * g[:, l][:, None, None, None]
+
+
 def block_eval(x: np.ndarray, params: dict[str, np.ndarray], b: int) -> np.ndarray:
     """One block in evaluation mode."""
-    g = gates(x, params[f"block{b}.gate.weight"], params[f"block{b}.gate.bias"])
-    out = None
-    for l in range(g.shape[1]):
-        p = f"block{b}.branch{l}."
-        y = conv2d(x, params[p + "conv.weight"], params[p + "conv.bias"])
-        y = maxpool(y)
-        y = batch_norm_eval(y, params[p + "bn.weight"], params[p + "bn.bias"],
-                            params[p + "bn.running_mean"], params[p + "bn.running_var"])
-        y = np.maximum(y, 0.0) * g[:, l][:, None, None, None]
-        out = y if out is None else out + y
-    return out
+    return reduce(np.add, branch_outputs(x, params, b))
+
+
+def branch_names(params: dict[str, np.ndarray]) -> list[str]:
+    """The branches of all blocks, in the order of ``ablated_logits``."""
+    return [f"block{b}.branch{l}" for b in block_numbers(params) for l in range(len(params[f"block{b}.gate.bias"]))]
+
+
+def ablated_logits(x: np.ndarray, params: dict[str, np.ndarray]) -> list[np.ndarray]:
+    """Logits of the whole model, then with each branch's gate set to 0.
+
+    What comes before a branch is computed once, so only later blocks run again.
+    """
+    out, numbers = [], block_numbers(params)
+    for at, b in enumerate(numbers):
+        parts = list(branch_outputs(x, params, b))
+        for l in range(len(parts)):
+            left = reduce(np.add, parts[:l] + parts[l + 1:], np.zeros_like(parts[l]))
+            for later in numbers[at + 1:]:
+                left = block_eval(left, params, later)
+            out.append(head(left, params))
+        x = reduce(np.add, parts)
+    return [head(x, params), *out]
 
 
 def features_eval(x: np.ndarray, params: dict[str, np.ndarray], upto: int | None = None) -> np.ndarray:

@@ -157,14 +157,14 @@ def score_images(valid: DataFrame, params: dict[str, np.ndarray],
     return scored.withColumn("prediction", argmax("logits"))
 
 
-def image_features(valid: DataFrame, params: dict[str, np.ndarray]) -> DataFrame:
-    """Channel means of the last block's output: one feature vector per image."""
+def image_features(valid: DataFrame, params: dict[str, np.ndarray], extra: tuple[str, ...] = ()) -> DataFrame:
+    """Channel means of the last block's output: one feature vector per image, with the columns in ``extra``."""
     if network.block_numbers(params):
         run = _network_udf(params, valid.sparkSession, "means")
         feats = run("pixels", "height", "width")
     else:
         feats = means_of(valid)
-    return valid.select("image_id", feats.alias("features"))
+    return valid.select("image_id", *extra, feats.alias("features"))
 
 
 def evaluate_scored(scored: DataFrame) -> DataFrame:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import posixpath
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pixelframe.functions import network
-from pixelframe.operators import scoring
-from pixelframe.plans.common import VALID_IMAGES_SQL, image_means, valid_images
-from pixelframe.session import shared_dir
+from pixelframe.operators import adaptation, evaluation, scoring, variants
+from pixelframe.plans.common import VALID_IMAGES_SQL, image_means, labelled_train, valid_images
+from pixelframe.session import cut_lineage, shared_dir
 from pixelframe.sources import tables
 
 
@@ -61,6 +63,73 @@ def evaluate_model(spark: SparkSession, tables_dir: str, model_id: str = "mdl-he
     return scoring.evaluate_scored(scoring.score_images(_model_inputs(spark, tables_dir, params), params))
 
 
+def evaluate_own_model(spark: SparkSession, tables_dir: str, model: evaluation.Model | None = None,
+                       metrics: dict[str, evaluation.Metric] | None = None) -> DataFrame:
+    """Evaluate the caller's model and metrics on the labelled images of both splits.
+
+    See ``operators.evaluation`` for what they look like.  The default model
+    compares an image's mean colour with each class's, the default metrics are
+    correct predictions and cross-entropy.
+    """
+    if model is not None:
+        return evaluation.evaluate_own_model(valid_images(spark, tables_dir), model, metrics)
+    means = cut_lineage(image_means(spark, tables_dir))  # a few numbers per image, for the centres and the evaluation
+    train = means.where((F.col("split") == "train") & F.col("label").isNotNull())
+    return evaluation.evaluate_own_model(means, evaluation.nearest_colour(train), metrics)
+
+
+def _labelled_test(spark: SparkSession, tables_dir: str, params: dict[str, np.ndarray]) -> DataFrame:
+    images = valid_images(spark, tables_dir, ["split", "label", "height", "width", "pixels"]).where(
+        (F.col("split") == "test") & F.col("label").isNotNull())
+    scoring.check_sides(images, params)
+    return images
+
+
+def branch_ablation(spark: SparkSession, tables_dir: str, model_id: str = "mdl-narrow-16") -> DataFrame:
+    """How a stored model does on the test images with each branch switched off."""
+    params = _model(spark, tables_dir, model_id)
+    return variants.branch_ablation(_labelled_test(spark, tables_dir, params), params)
+
+
+def color_robustness(spark: SparkSession, tables_dir: str, model_id: str = "mdl-head-rgb",
+                     strengths: dict[str, float] | None = None) -> DataFrame:
+    """How a stored model does on test images changed as far as training may change them."""
+    params = _model(spark, tables_dir, model_id)
+    return variants.color_robustness(_labelled_test(spark, tables_dir, params), params, strengths)
+
+
+def adapt_model(spark: SparkSession, tables_dir: str, model_id: str = "mdl-narrow-16", out_dir: str | None = None,
+                new_id: str | None = None) -> DataFrame:
+    """Fit a stored model to the current train images; its convolutions and gates stay.
+
+    Batch-norm statistics are refreshed, then the output layer is fitted anew.  The
+    result is written to ``out_dir/model`` as ``model_params`` rows under ``new_id``
+    (by default the folder's name behind the old id).
+    """
+    out_dir = out_dir or shared_dir(spark, "adapt_model", unique=True)
+    new_id = new_id or f"{model_id}-{posixpath.basename(out_dir.rstrip('/'))}"
+    params = adapted(_model(spark, tables_dir, model_id), spark, tables_dir)
+    rows = [(new_id, name, list(value.shape), value.ravel().tolist()) for name, value in params.items()]
+    path = posixpath.join(out_dir, "model")
+    spark.createDataFrame(rows, "model_id string, name string, shape array<int>, values array<double>").write.parquet(path)
+    return spark.read.parquet(path).select("name", "shape", "values")
+
+
+def adapted(params: dict[str, np.ndarray], spark: SparkSession, tables_dir: str) -> dict[str, np.ndarray]:
+    """``params`` fitted to the labelled current valid train images."""
+    blocks = network.block_numbers(params)
+    if blocks:
+        train = cut_lineage(labelled_train(spark, tables_dir, ["height", "width", "pixels"]))  # each block reads it again
+        scoring.check_sides(train, params)
+        for b in blocks:
+            params = adaptation.refresh_block(train, params, b)
+    else:
+        train = image_means(spark, tables_dir).where((F.col("split") == "train") & F.col("label").isNotNull())
+    features = cut_lineage(scoring.image_features(train, params, ("label",)))
+    head = adaptation.solve_head(features, *params["head.weight"].shape)
+    return params if head is None else {**params, "head.weight": head[:, :-1], "head.bias": head[:, -1]}
+
+
 def count_parameters(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Arrays, parameters, trainable parameters and blocks per stored model.
 
@@ -123,6 +192,27 @@ SELECT s.split, coalesce(a.images, 0)::BIGINT AS images, coalesce(a.correct, 0):
        a.correct / a.images AS accuracy, a.mean_loss
 FROM s LEFT JOIN agg a USING (split)"""
 
+EVALUATE_OWN_MODEL_SQL = f"""WITH {MEANS_SQL},
+c AS (SELECT label AS k, avg(m[1]) AS r, avg(m[2]) AS g, avg(m[3]) AS b
+      FROM means WHERE split = 'train' AND label IS NOT NULL GROUP BY label),
+centres AS (SELECT list([coalesce(r, 0.5), coalesce(g, 0.5), coalesce(b, 0.5)] ORDER BY t.k) AS cs
+            FROM range(10) t(k) LEFT JOIN c USING (k)),
+lg AS (
+  SELECT split, label, list_transform(cs, lambda c:
+           -((m[1] - c[1]) ** 2 + (m[2] - c[2]) ** 2 + (m[3] - c[3]) ** 2)) AS z
+  FROM means, centres WHERE label IS NOT NULL
+),
+v AS (
+  SELECT split, unnest([
+    {{'metric': 'correct', 'value': (list_position(z, list_max(z)) - 1 = label)::INTEGER::DOUBLE}},
+    {{'metric': 'cross_entropy', 'value': ln(list_sum(list_transform(z, lambda x: exp(x)))) - z[label + 1]}}], recursive := true)
+  FROM lg
+),
+s AS (SELECT * FROM (VALUES ('train'), ('test')) a(split), (VALUES ('correct'), ('cross_entropy')) b(metric)),
+agg AS (SELECT split, metric, count(*) AS images, sum(value) AS total FROM v GROUP BY ALL)
+SELECT split, metric, coalesce(images, 0)::BIGINT AS images, coalesce(total, 0)::DOUBLE AS total, total / images AS average
+FROM s LEFT JOIN agg USING (split, metric)"""
+
 COUNT_PARAMETERS_SQL = """WITH p AS (SELECT DISTINCT ON (model_id, name) * FROM model_params)
 SELECT model_id, count(*)::BIGINT AS arrays, sum(len(values))::BIGINT AS parameters,
        sum(CASE WHEN name LIKE '%running_mean' OR name LIKE '%running_var' THEN 0
