@@ -2,9 +2,8 @@
 
 Candidate groups come from a similarity search that may put too much together
 but misses nothing.  What is wanted are connected components, so a group is not
-expanded into pairs: sets are compared with the whole group one at a time, and
-the comparison ends once every set outside the largest component has been
-compared.  In a group of a thousand close copies that takes a few comparisons.
+expanded into pairs: sets are compared with others one at a time, and the
+comparison ends once every set outside the largest component has been compared.  In a group of a thousand close copies that takes a few comparisons.
 """
 
 from __future__ import annotations
@@ -39,30 +38,53 @@ def with_blocks(members: DataFrame, block: int = BLOCK_ELEMENTS) -> DataFrame:
         .alias("blocks"))
 
 
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges, end to end."""
+    sizes = ends - starts
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
 def group_links(values: np.ndarray, starts: np.ndarray, percent: int) -> np.ndarray:
-    """Component label (a row number) of each set values[starts[i]:starts[i + 1]]."""
+    """Component label (a row number) of each set values[starts[i]:starts[i + 1]].
+
+    Two sets can only be similar if they share one of their rarest items: of n
+    items, those that a set has besides ``percent`` of them, and one more.  So a set
+    is compared with those alone that its rarest items lead to.
+    """
     rows = len(starts) - 1
     sizes, label = np.diff(starts), np.arange(rows)
-    _, codes = np.unique(values, return_inverse=True)
-    mark = np.zeros(len(values) + 1, bool)
-    total = np.zeros(len(values) + 1, np.int64)
-    waiting = np.ones(rows, bool)
+    _, codes, often = np.unique(values, return_inverse=True, return_counts=True)
+    _, codes = np.unique(often[codes] * len(often) + codes, return_inverse=True)  # numbered from the rarest on
+    owner = np.repeat(label, sizes)
+    codes = codes[np.lexsort((codes, owner))]
+    rare = sizes - -(-percent * sizes // 100) + 1
+    leads = _ranges(starts[:-1], starts[:-1] + np.minimum(rare, sizes))
+    by_item = leads[np.argsort(codes[leads], kind="stable")]
+    holders, items = owner[by_item], codes[by_item]
+    mark, waiting, largest = np.zeros(len(values) + 1, bool), np.ones(rows, bool), 0
     while True:
-        largest = np.bincount(label).argmax()
         left = np.flatnonzero(waiting & (label != largest))
         if not len(left):
             return label
-        row = left[0]
-        waiting[row] = False
-        own = codes[starts[row]:starts[row + 1]]
-        mark[own] = True
-        np.cumsum(mark[codes], out=total[1:])
-        mark[own] = False
-        shared = total[starts[1:]] - total[starts[:-1]]
-        linked = (100 * shared >= percent * (sizes + sizes[row] - shared)) & (shared > 0)
-        joined = np.unique(label[linked])
-        if len(joined) > 1:
-            label[np.isin(label, joined)] = joined[0]
+        for row in left:
+            if label[row] == largest:
+                continue
+            waiting[row] = False
+            own = codes[starts[row]:starts[row + 1]]
+            first = own[:rare[row]]
+            near = holders[_ranges(np.searchsorted(items, first), np.searchsorted(items, first, "right"))]
+            near = np.unique(near[label[near] != label[row]])
+            if not len(near):
+                continue
+            mark[own] = True
+            found = mark[codes[_ranges(starts[near], starts[near + 1])]]
+            mark[own] = False
+            shared = np.add.reduceat(found, np.r_[0, np.cumsum(sizes[near])[:-1]], dtype=np.int64)
+            linked = near[100 * shared >= percent * (sizes[near] + sizes[row] - shared)]
+            if len(linked):
+                joined = np.unique(label[np.r_[row, linked]])
+                label[np.isin(label, joined)] = joined[0]
+                largest = np.bincount(label).argmax()
 
 
 def exact_links(sets: DataFrame, percent: int) -> DataFrame:
