@@ -37,6 +37,7 @@ class Kind:
     role: str  #: what the match can be in a credential
     group: int = 0
     clear: bool = False  #: reported on its own
+    mixed: bool = False  #: counts only with a digit, a capital and a small letter
 
 
 #: In the order in which spans with the same start are listed.
@@ -50,7 +51,8 @@ KINDS = (
          3, "identifier", 2),
     Kind("short", r"""(?i)\b(pass|pwd|pin|password|secret|token)["']?\x20*[:=]\x20*["']?([^\s"',;]{4,})""",
          4, "secret", 2),
-    Kind("random", r"\b(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])[A-Za-z0-9+/]{20,}", 20, "secret"),
+    # A run is read once, and what it is made of is tested afterwards: a look ahead from each place in it takes too long.
+    Kind("random", r"[A-Za-z0-9+/]{20,}", 20, "secret", mixed=True),
     Kind("endpoint", r"""(?i)\b(?:https?|jdbc:[a-z]+|postgres|mysql|mongodb|redis|amqp|ftp)://[^\s"'<>]+""",
          8, "endpoint"),
 )
@@ -64,7 +66,9 @@ def _found(kind: Kind) -> Column:
     pattern = F.lit(kind.pattern)
     gaps = F.transform(F.split("text", kind.pattern, -1), F.length)
     sizes = F.transform(F.regexp_extract_all("text", pattern, F.lit(0)), F.length)
-    tested = F.transform(F.regexp_extract_all("text", pattern, F.lit(kind.group)), F.length)
+    tested = F.transform(F.regexp_extract_all("text", pattern, F.lit(kind.group)), lambda match: F.when(
+        match.rlike("[0-9]") & match.rlike("[A-Z]") & match.rlike("[a-z]") if kind.mixed else F.lit(True), F.length(match))
+        .otherwise(0))
     zipped = F.arrays_zip(F.slice(gaps, 1, F.size(sizes)).alias("gap"), sizes.alias("size"), tested.alias("tested"))
     return F.when(F.col("text").rlike(kind.pattern), zipped)
 
