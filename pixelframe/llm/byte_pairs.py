@@ -28,8 +28,8 @@ from pixelframe.sources.tables import read_table
 #: How text is split before merging; merges never cross these pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-#: Parts of texts that a worker remembers; beyond that it starts anew.
-KNOWN_PARTS = 250_000
+#: Parts of texts, words, and characters in either that a worker remembers; beyond that it starts anew.
+KNOWN_PARTS, KNOWN_CHARS = 250_000, 16_000_000
 #: Bytes of text whose distinct words are merged together.
 LEARN_BYTES = 4 << 20
 
@@ -52,6 +52,7 @@ class MergeReplay:
         self.pair_ranks = np.array([pairs[k] for k in self.pair_keys.tolist()], np.int64)
         self.known: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
+        self.known_chars = self.word_chars = 0
         self.split = regex.compile(SPLIT_PATTERN)
         self.loose_space = regex.compile(r" (?!\S)")
 
@@ -139,14 +140,31 @@ class MergeReplay:
         For the rare word in which a merge makes a pair of lower rank: that pair
         must go before further merges of the same rank.
         """
-        parts = [word[k:k + 1] for k in range(len(word))]
-        while len(parts) > 1:
-            ranks = [self.ranks.get(a + b, NO_PAIR) for a, b in zip(parts, parts[1:])]
-            k = int(np.argmin(ranks))
-            if ranks[k] == NO_PAIR:
-                break
-            parts[k:k + 2] = [parts[k] + parts[k + 1]]
-        return np.array([self.ranks[p] for p in parts], "<u4").tobytes()
+        n = len(word)
+        parts = [word[k:k + 1] for k in range(n)]
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        waiting: list[tuple[int, int]] = []
+
+        def enter(k: int) -> None:
+            if k >= 0 and after[k] < n:
+                rank = self.ranks.get(parts[k] + parts[after[k]])
+                if rank is not None:
+                    heapq.heappush(waiting, (rank, k))
+
+        for k in range(n):
+            enter(k)
+        while waiting:
+            rank, k = heapq.heappop(waiting)
+            right = after[k]
+            if not parts[k] or right == n or self.ranks.get(parts[k] + parts[right]) != rank:
+                continue  # an earlier merge took one side
+            parts[k], parts[right] = parts[k] + parts[right], b""
+            after[k] = after[right]
+            if after[k] < n:
+                before[after[k]] = k
+            enter(before[k])
+            enter(k)
+        return np.array([self.ranks[p] for p in parts if p], "<u4").tobytes()
 
     def parts(self, text: str) -> tuple[str, list[str]]:
         """A first part, and further parts that each follow a space.
@@ -166,25 +184,30 @@ class MergeReplay:
         for text in batch:
             every.update(self.parts(text)[1])
         new = every.difference(self.known)
-        if len(self.known) + len(new) > KNOWN_PARTS:
-            self.known, self.words, new = {}, {}, every
+        if len(self.known) + len(new) > KNOWN_PARTS or self.known_chars > KNOWN_CHARS:
+            self.known, self.known_chars, new = {}, 0, every
+        self.known_chars += sum(map(len, new))
         single = [part for part in new if part.isalpha()]
         mixed = {part: self.split.findall(" " + part) for part in new if not part.isalpha()}
-        words = {" " + part for part in single}.union(*mixed.values()).difference(self.words)
+        words = {" " + part for part in single}.union(*mixed.values())
         self._learn_words(words)
         ids = self.words
         self.known.update([(part, ids[" " + part]) for part in single])
         self.known.update([(part, b"".join([ids[word] for word in found])) for part, found in mixed.items()])
 
     def _learn_words(self, words: set[str]) -> None:
-        listed = list(words)
+        """Encode those of these words that aren't remembered; after that all of them are."""
+        if len(self.words) > KNOWN_PARTS or self.word_chars > KNOWN_CHARS:
+            self.words, self.word_chars = {}, 0
+        listed = list(words.difference(self.words))
+        self.word_chars += sum(map(len, listed))
         self.words.update(zip(listed, self.merge([word.encode() for word in listed])))
 
     def encode(self, batch: list[str]) -> list[bytes]:
         """Ids of texts that ``learn`` has seen, as little-endian unsigned 32-bit integers."""
         split = [self.parts(text) for text in batch]
         heads = [self.split.findall(first) for first, _ in split]
-        self._learn_words(set().union(*heads).difference(self.words))
+        self._learn_words(set().union(*heads))
         return [b"".join([*map(self.words.__getitem__, head), *map(self.known.__getitem__, rest)])
                 for head, (_, rest) in zip(heads, split)]
 
