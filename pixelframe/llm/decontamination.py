@@ -1,10 +1,12 @@
 """Training documents that contain benchmark items, also edited or paraphrased ones.
 
-Word n-grams of the test items are seeds: where a document has one, the passage
-around it is aligned with the item word by word (Smith-Waterman), so changed,
-missing and added words lower the score but don't hide the copy.  Common seeds
-count too, so what is found in a document doesn't depend on the others; passages
-with too few of the item's words to reach the score are left out beforehand.
+Rare word n-grams of the test items are seeds: where a document has one, the
+passage around it is aligned with the item word by word (Smith-Waterman), so
+changed, missing and added words lower the score but don't hide the copy.  An
+n-gram that many items share, such as a stock phrase of questions, isn't a seed
+unless most of the item is like that.  This goes by the items alone, so what is
+found in a document doesn't depend on the others; passages with too few of the
+item's words to reach the score are left out beforehand.
 
 The items are the small side.  They are sent to the tasks in blocks of bounded
 size, so documents are never shuffled; a larger benchmark takes more passes.
@@ -24,6 +26,8 @@ from pixelframe.llm import text as texts
 from pixelframe.sources.tables import read_table
 
 SEED_WORDS = 3
+#: Items that may share a seed; an item's rarer half of n-grams are seeds in any case.
+SEED_ITEMS = 4
 #: Bytes of item text sent to the tasks at once.
 BLOCK_BYTES = 8 << 20
 #: Share of an item's best possible alignment score that counts as a leak.
@@ -40,7 +44,7 @@ class Items:
     ids: np.ndarray
     codes: np.ndarray
     first: np.ndarray
-    seeds: np.ndarray  #: sorted fingerprints of the items' n-grams
+    seeds: np.ndarray  #: sorted fingerprints of the items' rare n-grams
     seed_item: np.ndarray
 
     @classmethod
@@ -51,7 +55,14 @@ class Items:
         order = np.lexsort((owner, seeds))
         seeds, owner = seeds[order], owner[order]
         new = np.r_[True, (seeds[1:] != seeds[:-1]) | (owner[1:] != owner[:-1])][:len(seeds)]
-        return cls(np.array(ids, np.int64), words.codes, words.first, seeds[new], owner[new])
+        seeds, owner = seeds[new], owner[new]
+        _, same, shared = np.unique(seeds, return_inverse=True, return_counts=True)
+        shared = shared[same] if len(seeds) else shared
+        order = np.lexsort((shared, owner))
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order)) - np.searchsorted(owner[order], owner[order])
+        rare = (shared <= SEED_ITEMS) | (2 * rank < np.bincount(owner, minlength=1)[owner])
+        return cls(np.array(ids, np.int64), words.codes, words.first, seeds[rare], owner[rare])
 
     def hits(self, words: texts.Words) -> tuple[np.ndarray, np.ndarray]:
         """Where documents have a seed: word position and number of the seed."""
@@ -159,19 +170,25 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
     and items each give their own rows.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.lower(text_col).alias("text"))
-    items = benchmark.select(F.col(item_col).cast("bigint").alias("item"), F.lower(item_text_col).alias("text")) \
-        .where("text IS NOT NULL")
-    total = items.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
-    blocks = -(-total // block_bytes)
     kind = dict(docs.dtypes)["id"]
     schema = f"id {kind}, item bigint, score double, start bigint, end bigint"
     out = docs.sparkSession.createDataFrame([], schema)
+    for block in _blocks(benchmark, item_col, item_text_col, block_bytes):
+        out = out.union(_block_leaks(docs, block, least, schema))
+    return out.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "score", "start", "end")
+
+
+def _blocks(benchmark: DataFrame, item_col: str, text_col: str, block_bytes: int) -> Iterator[Items]:
+    """The items in blocks of about ``block_bytes`` of text."""
+    items = benchmark.select(F.col(item_col).cast("bigint").alias("item"), F.lower(text_col).alias("text")) \
+        .where("text IS NOT NULL")
+    total = items.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
+    blocks = -(-total // block_bytes)
     for number in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == number).collect()
         block = Items.of([-1 if r["item"] is None else r["item"] for r in rows], [r["text"] for r in rows])
         if len(block.seeds):
-            out = out.union(_block_leaks(docs, block, least, schema))
-    return out.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "score", "start", "end")
+            yield block
 
 
 def _block_leaks(docs: DataFrame, block: Items, least: float, schema: str) -> DataFrame:
@@ -190,10 +207,27 @@ def _block_leaks(docs: DataFrame, block: Items, least: float, schema: str) -> Da
     return docs.mapInArrow(search, schema)
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, all columns, that hold no item of ``benchmark``."""
-    found = leaks(docs, benchmark, id_col, text_col).select(F.col(id_col).alias("_leak")).distinct()
-    return docs.join(found, docs[id_col] == found["_leak"], "left_anti")
+def without_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
+                  item_text_col: str = "text", least: float = LEAK, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The rows of ``docs``, all columns, whose text holds no item of ``benchmark``.
+
+    Each row is judged where it is read, whatever its id; nothing is shuffled.
+    """
+    columns = docs.columns
+    rows = docs.select(F.struct("*").alias("row"), F.lower(text_col).alias("text"))
+    for block in _blocks(benchmark, item_col, item_text_col, block_bytes):
+        rows = rows.mapInArrow(_keeper(docs.sparkSession.sparkContext.broadcast(block), least), rows.schema)
+    return rows.select(*[F.col("row")[c].alias(c) for c in columns])
+
+
+def _keeper(sent, least: float):
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in texts.chunks(batch, "text"):
+                clean = np.ones(chunk.num_rows, bool)
+                clean[_leaks(texts.words(chunk.column("text")), sent.value, least)[0]] = False
+                yield chunk.filter(pa.array(clean))
+    return keep
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
