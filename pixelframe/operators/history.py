@@ -4,9 +4,9 @@ Both logs are append-only and written by retrying clients, so every report
 starts from the *clean* rows: the latest ``logged_at`` per key, with exact
 repeats collapsing (see :mod:`pixelframe.operators.dedup`).
 
-Scale notes.  Window functions here are partitioned by ``(run_id, epoch)`` or
-by ``run_id`` over per-epoch rows, never over a run's raw batch rows, so a run
-holding a large share of all batches still spreads over many tasks.
+Scale notes.  Window functions here are partitioned by ranges of batches or by
+``run_id`` over a row per epoch or range, never over a run's raw batch rows, so
+a run or epoch holding a large share of all batches still spreads over many tasks.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from pixelframe.session import cut_lineage
 
 LOSS_KEY = ["run_id", "epoch", "batch_id"]
 ACCURACY_KEY = ["run_id", "epoch"]
+#: Batch ids of an epoch that are numbered in one task.
+RANGE_BATCHES = 4096
 
 
 def clean_losses(loss_log: DataFrame) -> DataFrame:
@@ -39,19 +41,21 @@ def loss_history(clean: DataFrame) -> DataFrame:
     """Every clean batch loss with its 0-based training step within the run.
 
     The step is a global rank by (epoch, batch_id) inside a run, computed as
-    the number of batches in earlier epochs (a small per-epoch table) plus the
-    row number inside the epoch, so no window ever spans a whole run.
+    the number of batches before a range of RANGE_BATCHES ids (a table with a
+    row per range) plus the row number inside the range, so no window spans
+    the batches of a whole run, or of a long epoch.
     """
-    clean = cut_lineage(clean)  # read by the per-epoch counts and the row numbers
-    per_epoch = clean.groupBy("run_id", "epoch").agg(F.count("*").alias("__rows"))
-    run_order = Window.partitionBy("run_id").orderBy("epoch").rowsBetween(
+    # Read by the counts and the row numbers.
+    clean = cut_lineage(clean.withColumn("__range", F.floor(F.col("batch_id") / RANGE_BATCHES)))
+    ranges = clean.groupBy("run_id", "epoch", "__range").agg(F.count("*").alias("__rows"))
+    run_order = Window.partitionBy("run_id").orderBy("epoch", "__range").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = per_epoch.select(
-        "run_id", "epoch",
+    offsets = ranges.select(
+        "run_id", "epoch", "__range",
         F.coalesce(F.sum("__rows").over(run_order), F.lit(0)).alias("__offset"))
-    in_epoch = Window.partitionBy("run_id", "epoch").orderBy("batch_id")
-    ranked = clean.withColumn("__pos", F.row_number().over(in_epoch) - 1)
-    return (ranked.join(offsets, ["run_id", "epoch"])
+    in_range = Window.partitionBy("run_id", "epoch", "__range").orderBy("batch_id")
+    ranked = clean.withColumn("__pos", F.row_number().over(in_range) - 1)
+    return (ranked.join(offsets, ["run_id", "epoch", "__range"])
             .select("run_id", "epoch", "batch_id",
                     (F.col("__offset") + F.col("__pos")).cast("bigint").alias("step"),
                     "n", "loss"))
@@ -242,12 +246,13 @@ def loss_curve(steps: DataFrame, window: int = 50) -> DataFrame:
     so the moving window never needs more than one chunk of one run in a
     task, however many steps a run has.
     """
-    if window < 1 or window - 1 > CURVE_CHUNK:
-        raise ValueError(f"window must be between 1 and {CURVE_CHUNK + 1}")
+    if window < 1:
+        raise ValueError("window must be at least 1")
+    chunk = max(CURVE_CHUNK, window - 1)
     steps = cut_lineage(steps.select("run_id", "step", "epoch", "batch_id", "loss"))
     base = steps.select("run_id", "step", "epoch", "batch_id", "loss",
-                        F.floor(F.col("step") / CURVE_CHUNK).alias("__chunk"))
-    halo = (base.where(F.pmod(F.col("step"), F.lit(CURVE_CHUNK)) >= CURVE_CHUNK - (window - 1))
+                        F.floor(F.col("step") / chunk).alias("__chunk"))
+    halo = (base.where(F.pmod(F.col("step"), F.lit(chunk)) >= chunk - (window - 1))
             .withColumn("__chunk", F.col("__chunk") + 1))
     rows = base.withColumn("__own", F.lit(True)).unionByName(halo.withColumn("__own", F.lit(False)))
     frame = Window.partitionBy("run_id", "__chunk").orderBy("step").rowsBetween(-(window - 1), 0)

@@ -10,16 +10,16 @@ from __future__ import annotations
 
 import datetime as dt
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelframe.operators import augment, batching, pixel_stats
 from pixelframe.operators import images as image_ops
-from pixelframe.operators.dedup import latest_per_key
 from pixelframe.plans.common import DRAW_SQL, VALID_IMAGES_SQL, image_means, labelled_train, valid_images
 from pixelframe.session import cut_lineage, shared_dir
-from pixelframe.sources import folders, tables
+from pixelframe.sources import keyed_table, tables
 
 UPSERT_CUT = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
 
@@ -241,53 +241,29 @@ def load_epoch_batches(spark: SparkSession, tables_dir: str, seed: int = 42, epo
                        image_ops.scaled_tensor("pixels").alias("tensor"))
 
 
-def merge_images(target: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge new image rows into a table of current valid images, later rows winning.
+def merge_images(batch: DataFrame, table_dir: str) -> None:
+    """Merge new image rows into the keyed table in ``table_dir``, later rows winning.
 
-    Returns (merged table, quarantined batch rows).  Only the batch's current
-    rows are checked; an invalid one leaves the target row untouched.
+    Only the batch's current rows are checked; an invalid one leaves the table's
+    row untouched and goes to ``table_dir/quarantine``.  Parts of the table that
+    the batch doesn't touch are not rewritten.
     """
-    checked = image_ops.checked_images(batch)
-    good = image_ops.valid_rows(checked)
-    merged = latest_per_key(target.select(*image_ops.IMAGE_COLUMNS).unionByName(good),
-                            ["image_id"], "ingested_at")
-    return merged, image_ops.quarantined_rows(checked)
+    number = keyed_table.last_merge(batch.sparkSession, table_dir) + 1
+    checked = cut_lineage(image_ops.checked_images(batch))  # read for the quarantine and twice by the merge
+    image_ops.quarantined_rows(checked).write.parquet(
+        posixpath.join(table_dir, "quarantine", f"before={number}", uuid.uuid4().hex))
+    keyed_table.merge(table_dir, number, image_ops.valid_rows(checked).select(*image_ops.IMAGE_COLUMNS),
+                      "image_id", "ingested_at")
 
 
 def upsert_images(spark: SparkSession, tables_dir: str, cut: dt.datetime = UPSERT_CUT,
                   table_dir: str | None = None) -> DataFrame:
-    """Build the table from rows before ``cut`` and merge the later rows into it.
-
-    The table lives in ``table_dir`` as numbered versions; a merge writes the
-    next version, so readers of the previous one are never disturbed.
-    """
+    """Build the table in ``table_dir`` from rows before ``cut`` and merge the later rows into it."""
     table_dir = table_dir or shared_dir(spark, "upsert_images", unique=True)
     raw = tables.images(spark, tables_dir)
-    cut_col = F.lit(cut)
-    target = image_ops.current_valid_images(raw.where(F.col("ingested_at") < cut_col))
-    write_version(target, table_dir, 0)
-    current = read_latest_version(spark, table_dir)
-    merged, quarantine = merge_images(current, raw.where(F.col("ingested_at") >= cut_col))
-    version = latest_version(spark, table_dir) + 1
-    quarantine.write.mode("overwrite").parquet(posixpath.join(table_dir, f"quarantine_v{version:06d}"))
-    write_version(merged, table_dir, version)
-    return read_latest_version(spark, table_dir)
-
-
-def latest_version(spark: SparkSession, table_dir: str) -> int:
-    """The newest committed version number of a versioned table (-1 if none)."""
-    return max(folders.committed_versions(spark, table_dir), default=-1)
-
-
-def write_version(df: DataFrame, table_dir: str, version: int) -> None:
-    df.write.mode("overwrite").parquet(posixpath.join(table_dir, f"version={version:06d}"))
-
-
-def read_latest_version(spark: SparkSession, table_dir: str) -> DataFrame:
-    v = latest_version(spark, table_dir)
-    if v < 0:
-        raise FileNotFoundError(f"no committed version in {table_dir}")
-    return spark.read.parquet(posixpath.join(table_dir, f"version={v:06d}"))
+    for batch in (raw.where(F.col("ingested_at") < F.lit(cut)), raw.where(F.col("ingested_at") >= F.lit(cut))):
+        merge_images(batch, table_dir)
+    return keyed_table.read(spark, table_dir, raw.select(*image_ops.IMAGE_COLUMNS).schema)
 
 
 UPSERT_IMAGES_SQL = f"""WITH {VALID_IMAGES_SQL.replace('FROM images', "FROM images WHERE ingested_at < TIMESTAMPTZ '2026-05-01 00:00:00+00'").replace('cur AS', 'old_cur AS').replace('FROM cur', 'FROM old_cur').replace('valid AS', 'target AS')},

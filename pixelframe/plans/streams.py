@@ -106,6 +106,8 @@ def run_scoring(spark: SparkSession, folder: str, params, work_dir: str,
     q = _start(file_stream(spark, folder, name_glob, files_per_trigger), jobs.scoring_sink(work_dir, params), work_dir,
                mode="append")
     jobs.run_to_end(q)
+    if q.lastProgress:
+        jobs.merge_predictions(spark, work_dir, q.lastProgress["batchId"])
     return jobs.current_predictions(spark, work_dir)
 
 

@@ -51,9 +51,3 @@ def committed(spark: SparkSession, root: str, marker: str) -> dict[int, str]:
         if done:
             out[int(name.split("=", 1)[1])] = f"{key}/{done[0]}"
     return out
-
-
-def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Version numbers of ``table_dir/version=<n>`` folders whose write committed."""
-    return [int(name.split("=", 1)[1]) for name in children(spark, table_dir, "version=")
-            if exists(spark, f"{table_dir.rstrip('/')}/{name}/_SUCCESS")]

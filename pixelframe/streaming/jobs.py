@@ -15,8 +15,9 @@ micro-batch, then by the row's own timestamp), which makes replays harmless.
   store of paths) and cuts each micro-batch's files into image rows with ids
   derived from the micro-batch id, unique across the whole stream.
 * Image scoring needs no streaming state: every micro-batch appends the
-  newest row per image id it saw, scored or flagged invalid, and the current
-  predictions are the entries with the latest ``ingested_at`` per image.
+  newest row per image id it saw, scored or flagged invalid.  Every so many
+  micro-batches these rows are merged into a table with one row per image, of
+  which only the parts with changes are rewritten.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pixelframe.operators import images as image_ops
 from pixelframe.operators.dedup import latest_per_key
 from pixelframe.operators import scoring
-from pixelframe.sources import folders
+from pixelframe.sources import folders, keyed_table
 from pixelframe.sources import record_files as rf
 
 # ---------------------------------------------------------------- sinks ----
@@ -70,19 +71,19 @@ def run_to_end(query) -> None:
 
 LOSS_STATE_SCHEMA = ("batch_ids array<bigint>, logged array<bigint>, n array<bigint>, "
                      "loss array<double>")
-SUMMARY_SCHEMA = ("run_id string, epoch int, batches bigint, images bigint, bad_batches bigint, "
-                  "mean_loss double, max_loss double")
+#: Batch ids whose latest rows are one state entry: what an update rewrites at most.
+STATE_BATCHES = 1024
+SUMMARY_SCHEMA = ("run_id string, epoch int, range bigint, batches bigint, images bigint, bad_batches bigint, "
+                  "loss_sum double, loss_images double, max_loss double")
 
 
-def _summarise(run_id, epoch, ids, logged, n, loss) -> pd.DataFrame:
+def _summarise(run_id, epoch, part, ids, n, loss) -> pd.DataFrame:
     good = np.isfinite(loss)
-    images = int(n.sum())
-    wsum = float((n[good] * loss[good]).sum()) if good.any() else None
-    nsum = float(n[good].sum()) if good.any() else 0.0
     return pd.DataFrame({
-        "run_id": [run_id], "epoch": [int(epoch)], "batches": [len(ids)], "images": [images],
+        "run_id": [run_id], "epoch": [int(epoch)], "range": [int(part)], "batches": [len(ids)], "images": [int(n.sum())],
         "bad_batches": [int((~good).sum())],
-        "mean_loss": [wsum / nsum if good.any() and nsum else None],
+        "loss_sum": [float((n[good] * loss[good]).sum()) if good.any() else None],
+        "loss_images": [float(n[good].sum())],
         "max_loss": [float(loss[good].max()) if good.any() else None]})
 
 
@@ -99,7 +100,6 @@ def _merge_latest(ids, logged, values, new_ids, new_logged, new_values):
 
 
 def _epoch_loss_state(key, batches: Iterator[pd.DataFrame], state: GroupState):
-    run_id, epoch = key
     if state.exists:
         s = state.get
         ids, logged = np.asarray(s[0], dtype=np.int64), np.asarray(s[1], dtype=np.int64)
@@ -114,25 +114,29 @@ def _epoch_loss_state(key, batches: Iterator[pd.DataFrame], state: GroupState):
             pdf["batch_id"].to_numpy(dtype=np.int64), pdf["logged_us"].to_numpy(dtype=np.int64),
             [pdf["n"].to_numpy(dtype=np.int64), loss_col])
     state.update((ids.tolist(), logged.tolist(), n.tolist(), loss.tolist()))
-    yield _summarise(run_id, epoch, ids, logged, n, loss)
+    yield _summarise(*key, ids, n, loss)
 
 
 def epoch_loss_stream(loss_rows: DataFrame) -> DataFrame:
-    """Streaming per-epoch loss summaries from a stream of loss log rows (update mode)."""
+    """Streaming loss summaries per run, epoch and range of batches (update mode).
+
+    Ranges keep the state of a long epoch apart, so an update rewrites only its own.
+    """
     rows = loss_rows.select("run_id", "epoch", "batch_id", "n", "loss",
-                            F.unix_micros("logged_at").alias("logged_us"))
-    return rows.groupBy("run_id", "epoch").applyInPandasWithState(
+                            F.unix_micros("logged_at").alias("logged_us"),
+                            F.floor(F.col("batch_id") / STATE_BATCHES).alias("range"))
+    return rows.groupBy("run_id", "epoch", "range").applyInPandasWithState(
         _epoch_loss_state, SUMMARY_SCHEMA, LOSS_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
 
 def current_summaries(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest summary per (run, epoch) written by :func:`epoch_loss_stream`."""
+    """Summaries per (run, epoch) from the latest ones per range written by :func:`epoch_loss_stream`."""
     updates = read_updates(spark, out_dir, SUMMARY_SCHEMA)
-    latest = F.max(F.struct("micro_batch", "batches", "images", "bad_batches", "mean_loss",
-                            "max_loss")).alias("__s")
-    return updates.groupBy("run_id", "epoch").agg(latest).select(
-        "run_id", "epoch", "__s.batches", "__s.images", "__s.bad_batches", "__s.mean_loss",
-        "__s.max_loss")
+    columns = ["batches", "images", "bad_batches", "loss_sum", "loss_images", "max_loss"]
+    latest = updates.groupBy("run_id", "epoch", "range").agg(F.max(F.struct("micro_batch", *columns)).alias("__s"))
+    return latest.select("run_id", "epoch", *[f"__s.{c}" for c in columns]).groupBy("run_id", "epoch").agg(
+        *[F.sum(c).alias(c) for c in columns[:3]], F.try_divide(F.sum("loss_sum"), F.sum("loss_images")).alias("mean_loss"),
+        F.max("max_loss").alias("max_loss"))
 
 
 # ------------------------------------------------------ peak test accuracy ----
@@ -187,6 +191,7 @@ def current_peaks(spark: SparkSession, out_dir: str) -> DataFrame:
 INGEST_SCHEMA = ("path string, record_index int, image_id bigint, label int, channels int, "
                  "height int, width int, pixels array<smallint>")
 MICRO_BATCH_FILE_BITS = 20
+MAX_MICRO_BATCHES = 1 << (63 - MICRO_BATCH_FILE_BITS - rf.RECORD_BITS)
 
 
 def ingest_sink(out_dir: str):
@@ -198,6 +203,8 @@ def ingest_sink(out_dir: str):
     on replay.
     """
     def write(files: DataFrame, micro_batch: int) -> None:
+        if micro_batch >= MAX_MICRO_BATCHES:
+            raise ValueError(f"image ids of a stream last for {MAX_MICRO_BATCHES} micro-batches; start a new one")
         ranked = rf.file_ranks(rf.record_file_status(files).where(F.col("status") == "ok")
                                .drop("status")).persist()
         most = ranked.agg(F.max("__rank")).first()[0]
@@ -232,8 +239,15 @@ PREDICTION_SCHEMA = ("image_id bigint, ingested_at timestamp, valid boolean, spl
                      "label int, logits array<double>, prediction int, reason string")
 
 
+#: Micro-batches whose predictions are merged into the table together.
+MERGE_EVERY = 16
+
+
 def scoring_sink(out_dir: str, params: dict[str, np.ndarray]):
-    """foreachBatch: score the newest row per image id of the micro-batch."""
+    """foreachBatch: score the newest row per image id of the micro-batch.
+
+    Results are appended, and every MERGE_EVERY micro-batches merged into a table.
+    """
     def write(rows: DataFrame, micro_batch: int) -> None:
         checked = image_ops.checked_images(rows)
         good = image_ops.valid_rows(checked)
@@ -246,18 +260,34 @@ def scoring_sink(out_dir: str, params: dict[str, np.ndarray]):
             F.lit(None).cast("array<double>").alias("logits"),
             F.lit(None).cast("int").alias("prediction"), "reason")
         append_sink(out_dir)(valid_part.unionByName(bad_part), micro_batch)
+        if micro_batch % MERGE_EVERY == MERGE_EVERY - 1:
+            merge_predictions(rows.sparkSession, out_dir, micro_batch)
     return write
 
 
+def _unmerged(spark: SparkSession, out_dir: str) -> DataFrame:
+    merged = keyed_table.last_merge(spark, posixpath.join(out_dir, "table"))
+    return read_updates(spark, out_dir, PREDICTION_SCHEMA).where(F.col("micro_batch") > merged)
+
+
+def merge_predictions(spark: SparkSession, out_dir: str, micro_batch: int) -> None:
+    """Merge what was appended up to ``micro_batch`` into the table of predictions."""
+    rows = _unmerged(spark, out_dir).where(F.col("micro_batch") <= micro_batch).drop("micro_batch")
+    keyed_table.merge(posixpath.join(out_dir, "table"), micro_batch, rows, "image_id", "ingested_at")
+
+
+def _latest_predictions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest row per image id from the table and what isn't merged yet."""
+    table = keyed_table.read(spark, posixpath.join(out_dir, "table"), PREDICTION_SCHEMA)
+    return latest_per_key(table.unionByName(_unmerged(spark, out_dir).drop("micro_batch")), ["image_id"], "ingested_at")
+
+
 def current_predictions(spark: SparkSession, out_dir: str) -> DataFrame:
     """Predictions from the latest row seen per image id; ids whose latest row is invalid drop out."""
-    rows = read_updates(spark, out_dir, PREDICTION_SCHEMA).drop("micro_batch")
-    latest = latest_per_key(rows, ["image_id"], "ingested_at")
-    return latest.where("valid").select("image_id", "split", "label", "logits", "prediction")
+    return _latest_predictions(spark, out_dir).where("valid").select("image_id", "split", "label", "logits", "prediction")
 
 
 def quarantined_images(spark: SparkSession, out_dir: str) -> DataFrame:
     """Images whose latest row seen is invalid, with the reason."""
-    rows = read_updates(spark, out_dir, PREDICTION_SCHEMA).drop("micro_batch")
-    return latest_per_key(rows, ["image_id"], "ingested_at").where("NOT valid").select(
+    return _latest_predictions(spark, out_dir).where("NOT valid").select(
         "image_id", "ingested_at", "reason")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pixelframe.operators import augment, images as image_ops
 from pixelframe.plans import images as image_jobs
 from pixelframe.plans import models, outputs, records, streams
+from pixelframe.sources import folders, keyed_table
 from pixelframe.sources import record_files as rf
 
 
@@ -115,13 +116,30 @@ def test_jitter_is_reproducible_and_epoch_dependent(spark, sf001):
 def test_upsert_twice_changes_nothing(spark, sf001, scratch_dir):
     first = image_jobs.upsert_images(spark, sf001, table_dir=scratch_dir)
     before = sorted((r["image_id"], r["ingested_at"]) for r in first.collect())
-    current = image_jobs.read_latest_version(spark, scratch_dir)
     raw = image_jobs.tables.images(spark, sf001)
-    again, _ = image_jobs.merge_images(current, raw.where(F.col("ingested_at") >= F.lit(image_jobs.UPSERT_CUT)))
+    image_jobs.merge_images(raw.where(F.col("ingested_at") >= F.lit(image_jobs.UPSERT_CUT)), scratch_dir)
+    again = keyed_table.read(spark, scratch_dir, first.schema)
     after = sorted((r["image_id"], r["ingested_at"]) for r in again.collect())
     assert before == after
 
 
+def test_a_merge_rewrites_only_the_buckets_it_touches(spark, scratch_dir):
+    def put(number, rows):
+        return keyed_table.merge(scratch_dir, number, spark.createDataFrame(rows, "id bigint, at int, text string"), "id", "at", 8)
+
+    def current():
+        return sorted(map(tuple, keyed_table.read(spark, scratch_dir, "id bigint, at int, text string").collect()))
+
+    assert put(0, [(i, 5, "old") for i in range(100)])
+    assert put(1, [(7, 6, "new"), (7, 4, "late"), (7, 6, "new")])
+    attempt = folders.committed(spark, scratch_dir, "_SUCCESS")[1]
+    assert len(folders.children(spark, attempt, "bucket=")) == 1
+    want = [(i, 6, "new") if i == 7 else (i, 5, "old") for i in range(100)]
+    assert current() == want
+    assert not put(1, [(8, 9, "again")]) and current() == want
+    assert put(2, []) and current() == want
+
+
 def test_profile_counts_every_valid_image(spark, odd):
     valid = image_jobs.valid_images(spark, odd)
     prof = image_ops.profile_images(valid)

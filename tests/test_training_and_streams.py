@@ -180,6 +180,18 @@ def test_a_trained_network_can_be_scored(spark, sf0001, scratch_dir):
     assert scoring.score_images(valid, params).where("prediction between 0 and 9").count() == valid.count() > 0
 
 
+def test_ranges_of_gradients_make_the_same_model(spark, sf0001, scratch_dir, monkeypatch):
+    from pixelframe.operators import network_training
+
+    def model(part):
+        monkeypatch.setattr(network_training, "GRADIENT_PART", part)
+        train_jobs.fit(spark, sf0001, blocks=(4,), epochs=1, run_dir=f"{scratch_dir}/{part}", batches_per_step=3, size=5)
+        rows = network_training.NetRun(spark, f"{scratch_dir}/{part}", "any").model().collect()
+        return {r["name"]: r["values"] for r in rows}
+
+    assert model(50) == model(100_000)
+
+
 def test_ingest_stream_equals_batch_ingest(spark, sf001, scratch_dir):
     from pixelframe.sources import record_files as rf
     from pixelframe.sources import tables
