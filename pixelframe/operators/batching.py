@@ -106,6 +106,14 @@ def ordered_batches(rows: DataFrame, size: int = DEFAULT_SIZE) -> DataFrame:
     return with_batches(ranked, size)
 
 
+def with_images(batched: DataFrame, images: DataFrame) -> DataFrame:
+    """``images`` with the batches that their ids were given, so that ranking moves no pixels.
+
+    Current images are already spread by id, so the join doesn't shuffle them again.
+    """
+    return images.join(batched.select("image_id", "batch_id", "batch_pos"), "image_id")
+
+
 def first_batch(train: DataFrame, seed: int = 42, epoch: int = 1,
                 size: int = DEFAULT_SIZE) -> DataFrame:
     """The first shuffled batch: a top-``size`` by (draw, image_id).

@@ -15,10 +15,7 @@ from pyspark.sql import functions as F
 
 from pixelframe.functions import network
 from pixelframe.functions.columns import argmax, cross_entropy
-from pixelframe.functions.jitter import apply_step_batch
-
-#: How far each step of the training augmentation may move an image.
-STRENGTHS = {"brightness": 0.2, "contrast": 0.2, "saturation": 0.2, "hue": 0.1}
+from pixelframe.functions.jitter import STRENGTHS, apply_step_batch
 
 
 def compare_variants(images: DataFrame, names: list[str], params: dict[str, np.ndarray],

@@ -99,13 +99,15 @@ SELECT image_id, flipped,
 FROM drawn"""
 
 
-def color_jitter(spark: SparkSession, tables_dir: str, seed: int = 42, epoch: int = 1) -> DataFrame:
+def color_jitter(spark: SparkSession, tables_dir: str, seed: int = 42, epoch: int = 1,
+                 strengths: dict[str, float] | None = None) -> DataFrame:
     train = image_ops.select_split(valid_images(spark, tables_dir), "train")
-    return augment.color_jitter(train, seed, epoch).select("image_id", "pixels")
+    return augment.color_jitter(train, seed, epoch, strengths=strengths).select("image_id", "pixels")
 
 
-def prepare_images(spark: SparkSession, tables_dir: str, seed: int = 42, epoch: int = 1) -> DataFrame:
-    prepared = augment.prepare_images(valid_images(spark, tables_dir), seed, epoch)
+def prepare_images(spark: SparkSession, tables_dir: str, seed: int = 42, epoch: int = 1, p: float = 0.5,
+                   strengths: dict[str, float] | None = None) -> DataFrame:
+    prepared = augment.prepare_images(valid_images(spark, tables_dir), seed, epoch, p, strengths)
     return prepared.select("image_id", "split", "tensor")
 
 
@@ -229,16 +231,13 @@ SELECT * FROM fold"""
 def load_epoch_batches(spark: SparkSession, tables_dir: str, seed: int = 42, epoch: int = 1,
                        size: int = 50) -> DataFrame:
     """One epoch of training input: augmented shuffled train batches, ordered test batches."""
-    valid = cut_lineage(valid_images(spark, tables_dir))  # feeds the train and test branches
-    train = valid.where((F.col("split") == "train") & F.col("label").isNotNull())
-    test = valid.where(F.col("split") == "test")
-    train = batching.shuffled_batches(train, seed, epoch, size)
-    train = augment.color_jitter(augment.random_hflip(train, seed, epoch).drop("flipped"), seed, epoch)
-    test = batching.ordered_batches(test, size)
-    both = train.unionByName(test)
-    return both.select("image_id", "split", F.lit(epoch).alias("epoch"), "batch_id", "batch_pos",
-                       "label", "channels", "height", "width",
-                       image_ops.scaled_tensor("pixels").alias("tensor"))
+    ids = cut_lineage(valid_images(spark, tables_dir, ["split", "label"]))  # feeds the train and test branches
+    train = batching.shuffled_batches(ids.where((F.col("split") == "train") & F.col("label").isNotNull()), seed, epoch, size)
+    test = batching.ordered_batches(ids.where(F.col("split") == "test"), size)
+    both = batching.with_images(train.unionByName(test), valid_images(spark, tables_dir))
+    return augment.prepare_images(both, seed, epoch).select(
+        "image_id", "split", F.lit(epoch).alias("epoch"), "batch_id", "batch_pos", "label", "channels", "height", "width",
+        "tensor")
 
 
 def merge_images(batch: DataFrame, table_dir: str) -> None:

@@ -120,3 +120,17 @@ def test_user_model_scoring_matches_the_builtin_head(spark, sf001):
     assert valid.select("height", "width").distinct().count() > 1  # images of every size are scored
     for i in want:
         assert np.allclose(got[i]["logits"], want[i]["logits"], atol=1e-5)
+
+
+def test_preparation_without_flips_and_strength_only_scales(spark, sf0001):
+    off = dict.fromkeys(("brightness", "contrast", "saturation", "hue"), 0.0)
+    prepared = {r["image_id"]: r["tensor"] for r in image_jobs.prepare_images(spark, sf0001, p=0, strengths=off).collect()}
+    scaled = {r["image_id"]: r["tensor"] for r in image_jobs.to_tensor(spark, sf0001).collect()}
+    assert prepared == scaled
+
+
+def test_ranking_for_an_epoch_checkpoints_no_pixels(spark, sf0001):
+    """Batches are given to ids alone, which are read from a checkpoint; images come from the table."""
+    plan = image_jobs.load_epoch_batches(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    checkpoints = [line for line in plan.splitlines() if "LogicalRDD" in line]
+    assert checkpoints and not any("pixels" in line for line in checkpoints)
