@@ -4,10 +4,14 @@ A suffix starts at every word.  Suffixes are split into groups by a prefix of
 variable length: the words up to the gram that hashes lowest among a suffix's
 first ``min_words`` words.  Suffixes that agree for so long agree on that
 prefix and land in one group, and neighbouring suffixes mostly share it, so
-they travel as one row.  Each group is a subtree of the suffix tree; its
-internal nodes at a depth of ``min_words`` or more are the passages that stand
-in several places.  A subtree is held as sorted fingerprints of its suffixes'
-first ``min_words`` words.
+they travel as one row.
+
+Each group is a subtree of the suffix tree.  Its suffixes are the leaves; those
+that agree for ``min_words`` words or more hang below one deep inner node, whose
+depth is the number of words until they part.  Nodes whose leaves all have the
+same word before them only repeat the end of a longer passage; the others are
+the group's maximal repeats, and their places are what is removed.  Words are
+compared by the fingerprints of the ``min_words`` words from each place on.
 
 A group too large for one task takes its longest prefix, the whole passage, and
 goes through plain aggregates and joins, which Spark can split.
@@ -91,6 +95,39 @@ def _unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return codes, row, np.asarray(table.column("start"))[row] + step
 
 
+def _inner_nodes(codes: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Deep inner nodes of subtrees whose leaves are given row by row, each row in the order of its text.
+
+    ``codes`` are equal where leaves agree for the least depth.  Returns the node
+    of each leaf, and per node its first leaf, how many words its leaves agree for
+    beyond the least depth (as far as their rows go), and whether it is a maximal
+    repeat.  A node may have a single leaf.
+    """
+    _, first, node, size = np.unique(codes, return_index=True, return_inverse=True, return_counts=True)
+    here, left = np.arange(len(codes)), np.searchsorted(row, row, "right") - np.arange(len(codes))
+    # levels[k] tells stretches of 2**k leaves apart; stretches that pass the end of their row are never asked for.
+    levels = [codes]
+    while 1 << len(levels) <= left.max(initial=0):
+        half = 1 << (len(levels) - 1)
+        levels.append(texts.mix(levels[-1] + texts.mix(np.roll(levels[-1], -half) ^ _U(half))))
+    # How far each leaf of a shared node agrees with the node's first one, longest stretches first.
+    leaf = np.flatnonzero((size > 1)[node])
+    other, same = first[node[leaf]], np.zeros(len(leaf), np.int64)
+    room = np.minimum(left[leaf], left[other])
+    for k in range(len(levels) - 1, -1, -1):
+        fits = np.flatnonzero(same + (1 << k) <= room)
+        a, b = leaf[fits] + same[fits], other[fits] + same[fits]
+        same[fits[levels[k][a] == levels[k][b]]] += 1 << k
+    beyond = np.full(len(first), len(codes))
+    np.minimum.at(beyond, node[leaf], same - 1)
+    # A node is the end of a longer repeat if the leaves before its own are all those of one other node.
+    before = np.where(np.r_[False, row[1:] == row[:-1]], np.r_[0, node[:-1]], -1)
+    parent = before[first]
+    alike = np.ones(len(first), bool)
+    alike[node[before != parent[node]]] = False
+    return node, first, beyond, ~(alike & (parent >= 0) & (size[parent] == size))
+
+
 def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS, group_rows: int = GROUP_ROWS) -> DataFrame:
     """Word spans (id, code, start, end) of (id, code, text) that also start in a row with a smaller id."""
     docs = docs.where("id IS NOT NULL")
@@ -106,19 +143,21 @@ def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS, group_rows: int
             table = table.filter(pa.array(np.repeat(shared, np.diff(bounds))))
             ids = np.asarray(table.column("id"))
             codes, row, at = _unpack(table)
-            node = texts.mix(codes ^ texts.mix(np.asarray(table.column("grp")).view(_U))[row])
-            # Rows of a group are in the order of their ids: the first has the smallest.
-            _, first, same = np.unique(node, return_index=True, return_inverse=True)
-            again = np.flatnonzero(ids[row[first]][same] < ids[row])
+            codes = texts.mix(codes ^ texts.mix(np.asarray(table.column("grp")).view(_U))[row])
+            node, first, beyond, maximal = _inner_nodes(codes, row)
+            # Rows of a group are in the order of their ids: a node's first leaf has the smallest.
+            again = np.flatnonzero(maximal[node] & (ids[row[first]][node] < ids[row]))
             if len(again):
-                new = np.r_[True, (row[again[1:]] != row[again[:-1]]) | (at[again[1:]] != at[again[:-1]] + 1)]
-                heads = np.flatnonzero(new)
+                # Places of a row that touch become one span; the gap between rows keeps theirs apart.
+                starts = again + row[again] * min_words
+                ends = np.maximum.accumulate(starts + beyond[node[again]] + min_words)
+                heads = np.flatnonzero(np.r_[True, starts[1:] > ends[:-1]])
                 tails = np.r_[heads[1:], len(again)] - 1
-                rows = row[again[heads]]
+                rows, begin = row[again[heads]], at[again[heads]]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[rows]), pa.array(np.asarray(table.column("code"))[rows]),
-                     pa.array(at[again[heads]].astype(np.int32)),
-                     pa.array((at[again[tails]] + min_words).astype(np.int32))],
+                     pa.array(begin.astype(np.int32)),
+                     pa.array((begin + ends[tails] - starts[heads]).astype(np.int32))],
                     names=["id", "code", "start", "end"])
 
     spans = "id bigint, code bigint, start int, end int"
