@@ -14,6 +14,7 @@ from pixelframe.plans.common import valid_images
 from pixelframe.session import cut_lineage, shared_dir
 from pixelframe.sources import record_files as rf
 from pixelframe.sources import tables
+from pixelframe.sources.record_ranges import RECORDS_PER_TASK, RecordFiles
 
 INGEST_COLUMNS = ["path", "record_index", "image_id", "label", "channels", "height", "width",
                   "pixels"]
@@ -83,7 +84,8 @@ def add_uploads(spark: SparkSession, tables_dir: str, split: str = "train", imag
 def export_record_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write labelled 3x32x32 images as record files; return the record layout."""
     out_dir = out_dir or shared_dir(spark, "export_record_files", unique=True)
-    records = rf.export_records(valid_images(spark, tables_dir))
+    records = rf.export_records(valid_images(spark, tables_dir), outlines=valid_images(
+        spark, tables_dir, ["split", "label", "channels", "height", "width"]))
     records.write.mode("overwrite").parquet(posixpath.join(out_dir, "records"))
     laid_out = spark.read.parquet(posixpath.join(out_dir, "records"))
     # The per-file report (name, records, bytes) is itself written as a table.
@@ -112,6 +114,16 @@ def scoring_per_file(scored: DataFrame) -> DataFrame:
         "mean_loss")
 
 
+def scan_folder(spark: SparkSession, folder: str, records_per_task: int = RECORDS_PER_TASK) -> DataFrame:
+    """Image rows of the record files in ``folder``, several tasks reading one large file.
+
+    Returns the columns of ``scan_images``.  Files are numbered by path, so an
+    ``image_id`` stays as long as no file comes before it.
+    """
+    spark.dataSource.register(RecordFiles)
+    return spark.read.format("image_records").option("recordsPerTask", records_per_task).load(folder)
+
+
 def scan_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read landed record files as image rows, without writing anything.
 

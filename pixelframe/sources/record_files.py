@@ -32,6 +32,8 @@ RECORDS_PER_FILE = 10_000
 # reads files of at most 2 GB, which hold fewer than 2^20 records.
 RECORD_BITS = 20
 FILE_HASH_BITS = 16
+# File numbers are sent to every task while the files' paths stay below this size.
+BROADCAST_PATH_BYTES = 32 << 20
 
 
 @F.pandas_udf(T.ArrayType(T.ShortType()))
@@ -96,11 +98,12 @@ def file_ranks(accepted: DataFrame) -> DataFrame:
     from pixelframe.operators.batching import rank_within_buckets
 
     # Rank a path-only projection (small, materialised once), then attach the
-    # ranks, so file contents are read once and never written twice.
+    # ranks.  Contents are shuffled for it only where there are too many paths to broadcast.
     paths = accepted.select("path").withColumn("__h", F.xxhash64("path"))
     bucket = F.shiftright(F.col("__h"), 64 - FILE_HASH_BITS)
-    ranks = rank_within_buckets(paths, bucket, [F.col("__h"), F.col("path")]).drop("__h")
-    return accepted.join(ranks, "path")
+    ranks = cut_lineage(rank_within_buckets(paths, bucket, [F.col("__h"), F.col("path")]).drop("__h"))
+    size = ranks.agg(F.sum(F.octet_length("path") + 8)).first()[0] or 0
+    return accepted.join(F.broadcast(ranks) if size <= BROADCAST_PATH_BYTES else ranks, "path")
 
 
 def ingest_records(files: DataFrame, file_key: Column | None = None) -> dict[str, DataFrame]:
@@ -144,24 +147,27 @@ def cut_with_status(files: DataFrame, file_key: Column | None = None) -> DataFra
         F.when(good, "accepted").otherwise("label_byte").alias("status"))
 
 
-def export_records(valid: DataFrame, records_per_file: int = RECORDS_PER_FILE) -> DataFrame:
+def export_records(valid: DataFrame, records_per_file: int = RECORDS_PER_FILE,
+                   outlines: DataFrame | None = None) -> DataFrame:
     """Lay labelled 3x32x32 images out as records of per-split numbered files.
 
-    Rows are ranked by image_id within each split with the bucketed global
-    rank; file k of a split holds ranks k*records_per_file onwards.
+    Ids are ranked within each split with the bucketed global rank; file k of a
+    split holds ranks k*records_per_file onwards.  ``outlines`` are the same
+    images without pixels, if the caller can read them for less.
     """
     from pixelframe.operators.batching import rank_within_buckets, with_id_range_bucket
 
-    rows = valid.where((F.col("channels") == CHANNELS) & (F.col("height") == SIDE)
-                       & (F.col("width") == SIDE) & F.col("label").isNotNull())
-    rows = cut_lineage(rows)  # read by the quantile passes and the ranking branches
+    fitting = ((F.col("channels") == CHANNELS) & (F.col("height") == SIDE)
+               & (F.col("width") == SIDE) & F.col("label").isNotNull())
+    # Read by the quantile passes and the ranking branches.
+    rows = cut_lineage((valid if outlines is None else outlines).where(fitting).select("image_id", "split"))
     parts = []
     for split in ("train", "test"):
         part = with_id_range_bucket(rows.where(F.col("split") == split), out="__range")
         ranked = rank_within_buckets(part, F.col("__range"), [F.col("image_id")],
                                      materialize=False).drop("__range")
         parts.append(ranked)
-    ranked = parts[0].unionByName(parts[1])
+    ranked = valid.join(parts[0].unionByName(parts[1]).drop("split"), "image_id")
     k = F.floor(F.col("__rank") / records_per_file).cast("int")
     return ranked.select(
         "image_id", "split",

@@ -216,3 +216,21 @@ def test_only_jobs_that_return_pixels_shuffle_them(spark, sf0001, job, moves_pix
     plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     aggregates = [line.split("functions=")[-1] for line in plan.splitlines() if "Aggregate" in line]
     assert any("pixels#" in functions for functions in aggregates) == moves_pixels
+
+
+def test_several_tasks_read_one_record_file(spark, scratch_dir):
+    """Made-up files: one of 40 records, one with a label that is no class, one cut off, one of another kind."""
+    rng = np.random.default_rng(1)
+    write_bin(scratch_dir, "b.bin", [(i % 10, rng.integers(0, 256, 3072)) for i in range(40)])
+    write_bin(scratch_dir, "a.bin", [(200, rng.integers(0, 256, 3072)), (3, rng.integers(0, 256, 3072))])
+    for name, size in (("cut.bin", 4000), ("empty.bin", 0), ("c.txt", 3073)):
+        with open(os.path.join(scratch_dir, name), "wb") as fh:
+            fh.write(b"\x01" * size)
+    columns = [F.element_at(F.split("path", "/"), -1).alias("file"), "record_index", "label", "height", "pixels"]
+    found = records.scan_folder(spark, scratch_dir, records_per_task=16)
+    whole = rf.ingest_records(spark.read.format("binaryFile").load(scratch_dir))["images"]
+    assert sorted(found.select(*columns).collect()) == sorted(whole.select(*columns).collect())
+    assert found.select("image_id").distinct().count() == 41
+    assert found.where("path LIKE '%b.bin'").select(F.spark_partition_id()).distinct().count() == 3
+    os.mkdir(os.path.join(scratch_dir, "none"))
+    assert records.scan_folder(spark, os.path.join(scratch_dir, "none")).count() == 0
