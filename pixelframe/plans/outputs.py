@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import posixpath
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from pixelframe.operators import calibration
+from pixelframe.operators import blending, calibration
 from pixelframe.operators import outputs as o
 from pixelframe.plans.common import VALID_IMAGES_SQL, valid_images
 from pixelframe.session import cut_lineage, shared_dir
@@ -55,6 +56,23 @@ def calibrate_outputs(spark: SparkSession, tables_dir: str, out_dir: str | None
     return calibration.calibration_report(spark.read.schema(done.schema).parquet(out_dir))
 
 
+def blend_outputs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit a weight per model on train images and report the blend on test images.
+
+    Counts labelled images that every model scored.  Also writes the blended class
+    values of each of them to ``out_dir``.  Returns no rows without such images.
+    """
+    out_dir = out_dir or shared_dir(spark, "blend_outputs", unique=True)
+    labelled = valid_images(spark, tables_dir, ["label", "split"]).where("label IS NOT NULL")
+    names, rows = blending.stacked(o.scored_outputs(_outputs(spark, tables_dir)).select(
+        "model_id", "image_id", "logits").join(labelled, "image_id"))
+    rows = cut_lineage(rows)
+    weights = blending.fit_weights(rows.where("split = 'train'"), len(names)) if names else np.ones(1)
+    rows.select("image_id", "split", "label", blending.blended(weights).alias("values")).write.parquet(out_dir)
+    report = blending.blend_report(rows, names or ["none"], weights)
+    return report.where("false") if rows.isEmpty() else report
+
+
 def per_class_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return o.per_class_accuracy(o.valid_outputs(_outputs(spark, tables_dir)),
                                 tables.class_names(spark, tables_dir))

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelframe.functions.columns import cross_entropy
-from pixelframe.operators import scoring
+from pixelframe.operators import drift, scoring
 from pixelframe.operators.images import current_valid_images
-from pixelframe.plans.common import valid_images
+from pixelframe.plans.common import VALID_IMAGES_SQL, valid_images
 from pixelframe.session import cut_lineage, shared_dir
 from pixelframe.sources import record_files as rf
 from pixelframe.sources import tables
@@ -104,6 +104,13 @@ def evaluate_uploads(spark: SparkSession, tables_dir: str, model_id: str = "mdl-
     return scoring_per_file(scored)
 
 
+def upload_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed upload files whose colours differ from those of the train images."""
+    uploads = rf.ingest_records(tables.record_files(spark, tables_dir), file_key=F.lit(0))["images"]
+    train = valid_images(spark, tables_dir, ["split"], {"levels": drift.channel_levels()}).where("split = 'train'")
+    return drift.color_drift(uploads.select("path", drift.channel_levels().alias("levels")), train)
+
+
 def scoring_per_file(scored: DataFrame) -> DataFrame:
     """Records, correct predictions, accuracy and mean loss per file."""
     return scored.groupBy("path").agg(
@@ -174,3 +181,35 @@ SELECT path, count(*)::BIGINT AS records,
        count(*) FILTER (WHERE prediction = label) / count(*) AS accuracy,
        avg(loss) AS mean_loss
 FROM sc GROUP BY path"""
+
+# Reference SQL for upload_drift: shares of both sides at every level that occurs.
+UPLOAD_DRIFT_SQL = f"""WITH {VALID_IMAGES_SQL},
+t AS (
+  SELECT c::INTEGER AS channel, list_sum(list_slice(pixels, c * height * width + 1, (c + 1) * height * width))::DOUBLE
+         / (height * width) AS level
+  FROM valid, range(3) r(c) WHERE split = 'train'
+),
+files AS (
+  SELECT path, hex(content) AS hx, length // 3073 AS n FROM record_files
+  WHERE path LIKE '%.bin' AND length > 0 AND length % 3073 = 0
+),
+recs AS (
+  SELECT path, regexp_extract_all(substr(hx, r.k * 6146 + 1, 6146), '..') AS pairs
+  FROM files, LATERAL (SELECT unnest(range(n)) AS k) r
+),
+u AS (
+  SELECT path, c::INTEGER AS channel, list_sum(list_transform(
+           list_slice(pairs, 2 + c * 1024, 1 + (c + 1) * 1024), lambda p: ('0x' || p)::INTEGER))::DOUBLE / 1024 AS level
+  FROM recs, range(3) r(c) WHERE ('0x' || pairs[1])::INTEGER BETWEEN 0 AND 9
+),
+x AS (SELECT channel, level FROM t UNION SELECT channel, level FROM u),
+tx AS (SELECT x.channel, x.level, count(t.level) AS k FROM x LEFT JOIN t ON t.channel = x.channel AND t.level <= x.level
+       GROUP BY ALL),
+n AS (SELECT path, channel, count(*) AS n FROM u GROUP BY ALL),
+ux AS (SELECT n.path, n.channel, n.n, x.level, count(u.level) AS k
+       FROM n JOIN x USING (channel) LEFT JOIN u ON u.path = n.path AND u.channel = n.channel AND u.level <= x.level
+       GROUP BY ALL),
+m AS (SELECT nullif(count(*), 0) AS m FROM valid WHERE split = 'train'),
+d AS (SELECT ux.path, ux.channel, ux.n AS records, m.m, max(abs(ux.k / ux.n - tx.k / m.m)) AS distance
+      FROM ux JOIN tx USING (channel, level), m GROUP BY ALL)
+SELECT path, channel, records, distance, distance > 1.63 * sqrt((records + m) / (records * m)) AS drifted FROM d"""
