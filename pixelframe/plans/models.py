@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelframe.functions import network
-from pixelframe.operators import adaptation, evaluation, scoring, variants
+from pixelframe.operators import adaptation, evaluation, neighbours, scoring, variants
 from pixelframe.plans.common import VALID_IMAGES_SQL, image_means, labelled_train, valid_images
+from pixelframe.plans.records import add_uploads
 from pixelframe.session import cut_lineage, shared_dir
 from pixelframe.sources import tables
 
@@ -108,28 +109,75 @@ def adapt_model(spark: SparkSession, tables_dir: str, model_id: str = "mdl-narro
     """
     out_dir = out_dir or shared_dir(spark, "adapt_model", unique=True)
     new_id = new_id or f"{model_id}-{posixpath.basename(out_dir.rstrip('/'))}"
-    params = adapted(_model(spark, tables_dir, model_id), spark, tables_dir)
-    rows = [(new_id, name, list(value.shape), value.ravel().tolist()) for name, value in params.items()]
-    path = posixpath.join(out_dir, "model")
+    params = _model(spark, tables_dir, model_id)
+    if network.block_numbers(params):
+        train = cut_lineage(labelled_train(spark, tables_dir, ["height", "width", "pixels"]))  # each block reads it again
+    else:
+        train = image_means(spark, tables_dir).where((F.col("split") == "train") & F.col("label").isNotNull())
+    return _written(spark, adapted(params, train), new_id, posixpath.join(out_dir, "model")).select("name", "shape", "values")
+
+
+def _written(spark: SparkSession, params: dict[str, np.ndarray], model_id: str, path: str) -> DataFrame:
+    """Write ``params`` as ``model_params`` rows."""
+    rows = [(model_id, name, list(value.shape), value.ravel().tolist()) for name, value in params.items()]
     spark.createDataFrame(rows, "model_id string, name string, shape array<int>, values array<double>").write.parquet(path)
-    return spark.read.parquet(path).select("name", "shape", "values")
+    return spark.read.parquet(path)
 
 
-def adapted(params: dict[str, np.ndarray], spark: SparkSession, tables_dir: str) -> dict[str, np.ndarray]:
-    """``params`` fitted to the labelled current valid train images."""
+def adapted(params: dict[str, np.ndarray], train: DataFrame) -> dict[str, np.ndarray]:
+    """``params`` fitted to the labelled images ``train``."""
     blocks = network.block_numbers(params)
     if blocks:
-        train = cut_lineage(labelled_train(spark, tables_dir, ["height", "width", "pixels"]))  # each block reads it again
         scoring.check_sides(train, params)
-        for b in blocks:
-            params = adaptation.refresh_block(train, params, b)
-    else:
-        train = image_means(spark, tables_dir).where((F.col("split") == "train") & F.col("label").isNotNull())
+    for b in blocks:
+        params = adaptation.refresh_block(train, params, b)
     features = cut_lineage(scoring.image_features(train, params, ("label",)))
     head = adaptation.solve_head(features, *params["head.weight"].shape)
     return params if head is None else {**params, "head.weight": head[:, :-1], "head.bias": head[:, -1]}
 
 
+def refresh_model(spark: SparkSession, tables_dir: str, model_id: str = "mdl-narrow-16", out_dir: str | None = None) -> DataFrame:
+    """Fit a stored model to the train images and the landed uploads; publish it only if it gets better.
+
+    Writes the merged image table (``images``), the candidate's parameters under a
+    new id (``model``) and the id that is published (``published``) to ``out_dir``.
+    The stored model stays as it is, and stays published unless the candidate is
+    right on more of the labelled test images.
+    """
+    out_dir = out_dir or shared_dir(spark, "refresh_model", unique=True)
+    new_id = f"{model_id}-{posixpath.basename(out_dir.rstrip('/'))}"
+    labelled = add_uploads(spark, tables_dir, "train", out_dir=out_dir).where(F.col("label").isNotNull())
+    train, test = (labelled.where(F.col("split") == split) for split in ("train", "test"))
+    stored = _model(spark, tables_dir, model_id)
+    scoring.check_sides(test, stored)
+    candidate = adapted(stored, train)
+    _written(spark, candidate, new_id, posixpath.join(out_dir, "model"))
+    images = train.count()
+    results = [scoring.evaluate_scored(scoring.score_images(test, params)).where("split = 'test'").first()
+               for params in (stored, candidate)]
+    better = results[1].correct > results[0].correct
+    spark.createDataFrame([(new_id if better else model_id,)], "model_id string").write.parquet(posixpath.join(out_dir, "published"))
+    return spark.createDataFrame(
+        [(version, images, r.images, r.accuracy, r.mean_loss, better == (version == "candidate"))
+         for version, r in zip(("stored", "candidate"), results)],
+        "version string, train_images bigint, test_images bigint, accuracy double, mean_loss double, published boolean")
+
+
+def explain_mistakes(spark: SparkSession, tables_dir: str, model_id: str = "mdl-head-rgb", k: int = 5) -> DataFrame:
+    """For each wrongly classified test image, the ``k`` train images that look most alike to the model."""
+    params = _model(spark, tables_dir, model_id)
+    images = _model_inputs(spark, tables_dir, params).where(F.col("label").isNotNull())
+    seen = ("height", "width", "pixels") if network.block_numbers(params) else ("means",)
+    scoring.check_sides(images, params)
+    wrong = cut_lineage(scoring.score_images(images.where(F.col("split") == "test"), params, seen).where(
+        F.col("prediction") != F.col("label")).drop("logits"))
+    near = neighbours.nearest_rows(scoring.image_features(wrong, params), scoring.image_features(
+        images.where(F.col("split") == "train"), params, ("label",)), k)
+    return near.join(wrong.select("image_id", "label", "prediction"), "image_id").select(
+        "image_id", "label", "prediction", "rank", F.col("near_id").alias("train_image_id"),
+        F.col("near_label").alias("train_label"), "distance")
+
+
 def count_parameters(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Arrays, parameters, trainable parameters and blocks per stored model.
 
@@ -220,3 +268,23 @@ SELECT model_id, count(*)::BIGINT AS arrays, sum(len(values))::BIGINT AS paramet
        count(DISTINCT regexp_extract(name, '^block(\\d+)\\.', 1))
          FILTER (WHERE regexp_extract(name, '^block(\\d+)\\.', 1) <> '')::INTEGER AS blocks
 FROM p GROUP BY model_id"""
+
+# For the default model, whose features are the channel means.
+EXPLAIN_MISTAKES_SQL = f"""WITH {MEANS_SQL},
+w AS (SELECT values AS hw FROM model_params WHERE model_id = 'mdl-head-rgb' AND name = 'head.weight' LIMIT 1),
+b AS (SELECT values AS hb FROM model_params WHERE model_id = 'mdl-head-rgb' AND name = 'head.bias' LIMIT 1),
+lg AS (
+  SELECT image_id, label, m, list_transform(range(10), lambda k:
+           hw[3 * k + 1] * m[1] + hw[3 * k + 2] * m[2] + hw[3 * k + 3] * m[3] + hb[k + 1]) AS z
+  FROM means, w, b WHERE split = 'test' AND label IS NOT NULL
+),
+wrong AS (SELECT image_id, label, m, (list_position(z, list_max(z)) - 1)::INTEGER AS prediction FROM lg
+          WHERE list_position(z, list_max(z)) - 1 <> label),
+pairs AS (
+  SELECT a.image_id, a.label, a.prediction, t.image_id AS train_image_id, t.label AS train_label,
+         sqrt((a.m[1] - t.m[1]) ** 2 + (a.m[2] - t.m[2]) ** 2 + (a.m[3] - t.m[3]) ** 2) AS distance
+  FROM wrong a, means t WHERE t.split = 'train' AND t.label IS NOT NULL
+)
+SELECT image_id, label, prediction, row_number() OVER (PARTITION BY image_id ORDER BY distance, train_image_id)::INTEGER AS rank,
+       train_image_id, train_label, distance
+FROM pairs QUALIFY rank <= 5"""
