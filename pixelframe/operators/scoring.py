@@ -14,6 +14,7 @@ adds no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 from uuid import uuid4
 
@@ -93,7 +94,7 @@ def _logits_col(valid: DataFrame, params: dict[str, np.ndarray]) -> Column:
     return _linear_over_means(means_of(valid), params["head.weight"], params["head.bias"])
 
 
-def _network_udf(params: dict[str, np.ndarray], spark, mode: str, upto: int | None = None):
+def _network_udf(params: dict[str, np.ndarray], spark, mode: str):
     """pandas UDF (pixels, height, width) -> array<double> for one model."""
     handle = spark.sparkContext.broadcast(params)
 
@@ -109,10 +110,8 @@ def _network_udf(params: dict[str, np.ndarray], spark, mode: str, upto: int | No
                 x = network.images_to_array([pixels.iat[i] for i in part], 3, int(h), int(w))
                 if mode == "logits":
                     y = network.logits_eval(x, p)
-                elif mode == "means":
-                    y = network.features_eval(x, p).mean(axis=(2, 3))
                 else:
-                    y = network.features_eval(x, p, upto).reshape(len(part), -1)
+                    y = network.features_eval(x, p).mean(axis=(2, 3))
                 for j, i in enumerate(part):
                     out[i] = y[j]
         return pd.Series(out)
@@ -121,16 +120,27 @@ def _network_udf(params: dict[str, np.ndarray], spark, mode: str, upto: int | No
 
 
 def block_features(valid: DataFrame, params: dict[str, np.ndarray]) -> DataFrame:
-    """Feature map of the first block, in evaluation mode, per image."""
+    """Feature map of the first block, in evaluation mode, per image.
+
+    A map is several times as large as its image, so tasks hand on a few at a time.
+    """
     if not network.block_numbers(params):
         raise ModelError("block_features needs a model with blocks")
-    width = params["block1.branch0.conv.weight"].shape[0]
-    run = _network_udf(params, valid.sparkSession, "features", upto=1)
-    return valid.select(
-        "image_id", F.lit(width).alias("channels"),
-        F.floor(F.col("height") / 2).cast("int").alias("height"),
-        F.floor(F.col("width") / 2).cast("int").alias("width"),
-        run("pixels", "height", "width").alias("features"))
+    sent = valid.sparkSession.sparkContext.broadcast(params)
+
+    def maps(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for (h, w), same in frame.groupby(["height", "width"]):
+                step = network.chunk_rows(sent.value, int(h), int(w))
+                for start in range(0, len(same), step):
+                    part = same.iloc[start:start + step]
+                    x = network.images_to_array(part["pixels"].tolist(), 3, int(h), int(w))
+                    y = network.features_eval(x, sent.value, 1)
+                    yield pd.DataFrame({"image_id": part["image_id"].to_numpy(), "channels": y.shape[1], "height": y.shape[2],
+                                        "width": y.shape[3], "features": list(y.reshape(len(part), -1))})
+
+    return valid.select("image_id", "height", "width", "pixels").mapInPandas(
+        maps, "image_id bigint, channels int, height int, width int, features array<double>")
 
 
 def check_sides(valid: DataFrame, params: dict[str, np.ndarray]) -> None:

@@ -23,6 +23,16 @@ def peak_mb(call):
         tracemalloc.stop()
 
 
+def test_feature_maps_are_handed_on_a_few_at_a_time():
+    params = backprop.init_params((16,), 3)
+    broadcast = SimpleNamespace(broadcast=lambda value: SimpleNamespace(value=value))
+    images = SimpleNamespace(sparkSession=SimpleNamespace(sparkContext=broadcast), mapInPandas=lambda run, schema: run)
+    images.select = lambda *columns: images
+    frame = pd.DataFrame({"image_id": range(400), "height": 32, "width": 32, "pixels": [np.full(3072, 9)] * 400})
+    parts = [len(part) for part in scoring.block_features(images, params)(iter([frame]))]
+    assert sum(parts) == 400 and max(parts) <= 100
+
+
 def test_convolution_needs_little_besides_its_result():
     draw = np.random.default_rng(2)
     x, weight = draw.random((40, 3, 32, 32)), draw.random((16, 3, 6, 6))
