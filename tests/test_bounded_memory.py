@@ -23,6 +23,18 @@ def peak_mb(call):
         tracemalloc.stop()
 
 
+def test_jitter_of_a_large_batch():
+    draw = np.random.default_rng(1)
+    pixels = pd.Series(list(draw.integers(0, 256, (1500, 3072)).astype(np.int16)))
+    side, factor = pd.Series([32] * 1500), pd.Series([1.1] * 1500)
+    orders = [pd.Series(draw.random(1500)) for _ in range(4)]
+    args = [side, side, pd.Series([True] * 1500), factor, factor, factor, factor * 0.05, *orders]
+    out, peak = peak_mb(lambda: augment._jitter_udf.func(pixels, *args))
+    assert peak < 100
+    few = augment._jitter_udf.func(pixels[1400:].reset_index(drop=True), *[a[1400:].reset_index(drop=True) for a in args])
+    assert all((a == b).all() for a, b in zip(out[1400:], few))
+
+
 def test_feature_maps_are_handed_on_a_few_at_a_time():
     params = backprop.init_params((16,), 3)
     broadcast = SimpleNamespace(broadcast=lambda value: SimpleNamespace(value=value))
