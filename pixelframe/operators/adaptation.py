@@ -39,15 +39,16 @@ def refresh_block(images: DataFrame, params: dict[str, np.ndarray], b: int) -> d
     sent = images.sparkSession.sparkContext.broadcast(params)
 
     def sums(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total: dict[tuple[int, int], np.ndarray] = {}
+        total: dict[int, np.ndarray] = {}
         p = sent.value
         for x in _per_size(frames, p):
             for l, y in enumerate(network.pooled_branches(network.features_eval(x, p, b - 1), p, b)):
                 # Taken from the stored mean, so that squares don't swallow a small variance.
                 y = y - p[f"block{b}.branch{l}.bn.running_mean"][:, None, None]
-                for c in range(y.shape[1]):
-                    total[l, c] = total.get((l, c), 0) + np.array([y[:, c].size, y[:, c].sum(), np.square(y[:, c]).sum()])
-        yield pd.DataFrame([(*key, *value) for key, value in total.items()], columns=["branch", "channel", "n", "s", "q"])
+                count = np.full(y.shape[1], y[:, 0].size)
+                total[l] = total.get(l, 0) + np.stack([count, y.sum(axis=(0, 2, 3)), np.square(y).sum(axis=(0, 2, 3))], axis=1)
+        yield pd.DataFrame([(l, c, *value) for l, values in total.items() for c, value in enumerate(values)],
+                           columns=["branch", "channel", "n", "s", "q"])
 
     rows = images.select("height", "width", "pixels").mapInPandas(
         sums, "branch int, channel int, n double, s double, q double").groupBy("branch", "channel").agg(
