@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,13 +37,13 @@ FILE_HASH_BITS = 16
 BROADCAST_PATH_BYTES = 32 << 20
 
 
-@F.pandas_udf(T.ArrayType(T.ShortType()))
-def _bytes_to_pixels(records: pd.Series) -> pd.Series:
-    if len(records) == 0:
-        return pd.Series([], dtype=object)
-    flat = np.frombuffer(b"".join(records.tolist()), dtype=np.uint8)
-    grid = flat.reshape(len(records), RECORD_BYTES)[:, 1:].astype(np.int16)
-    return pd.Series(list(grid))
+@F.arrow_udf(T.ArrayType(T.ShortType()))
+def _bytes_to_pixels(records: pa.Array) -> pa.Array:
+    """Pixels of whole records, read from where Arrow keeps them: no Python object per record."""
+    at = np.frombuffer(records.buffers()[1], np.int32)[records.offset:][:len(records) + 1] if len(records) else [0, 0]
+    flat = np.frombuffer(records.buffers()[2] or b"", np.uint8)[at[0]:at[-1]] if len(records) else np.empty(0, np.uint8)
+    pixels = flat.reshape(len(records), RECORD_BYTES)[:, 1:].astype(np.int16)
+    return pa.ListArray.from_arrays(np.arange(len(records) + 1, dtype=np.int32) * PIXEL_BYTES, pixels.reshape(-1))
 
 
 @F.pandas_udf(T.BinaryType())

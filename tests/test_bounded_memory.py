@@ -64,3 +64,10 @@ def test_pooling_of_odd_sides_and_ties():
         assert best[n, c, i, j] == window.max() == network.maxpool(x)[n, c, i, j]
         want[n, c, 2 * i + window.argmax() // 3, 2 * j + window.argmax() % 3] += 1
     assert (back == want[:, :, 1:-1, 1:-1]).all()
+
+
+def test_pixels_of_a_slice_of_records():
+    records = [bytes([k]) + bytes([k, 255 - k]) * 1536 for k in range(5)]
+    pixels = record_files._bytes_to_pixels.func(pa.array(records, pa.binary())[2:4])
+    assert pixels.to_pylist() == [list(r[1:]) for r in records[2:4]]
+    assert not len(record_files._bytes_to_pixels.func(pa.array([], pa.binary())))
