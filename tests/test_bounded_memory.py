@@ -35,6 +35,20 @@ def test_jitter_of_a_large_batch():
     assert all((a == b).all() for a, b in zip(out[1400:], few))
 
 
+def test_jitter_holds_few_images_of_a_batch_as_arrays():
+    draw = np.random.default_rng(1)
+    flat = draw.integers(0, 256, 8000 * 3072).astype(np.int16)
+    pixels = pa.ListArray.from_arrays(np.arange(8001, dtype=np.int32) * 3072, flat)
+    columns = [np.full(8000, 32), np.full(8000, 32), draw.random(8000) < 0.9, *draw.uniform(0.8, 1.2, (3, 8000)),
+               draw.uniform(-0.1, 0.1, 8000), *draw.random((4, 8000))]
+    others = pa.StructArray.from_arrays([pa.array(c) for c in columns], names=list("abcdefghijk"))
+    out, peak = peak_mb(lambda: augment._jitter_slices.func(pixels, others))
+    assert peak < 70  # the pixels alone are 49 MB, and changing a few images takes 50
+    few = augment._jitter_udf.func(*[pd.Series(list(c)) for c in (flat.reshape(-1, 3072)[7000:7100], *[c[7000:7100] for c in columns])])
+    assert [v.tolist() for v in few] == out[7000:7100].to_pylist()
+    assert not len(augment._jitter_slices.func(pixels[:0], others[:0]))
+
+
 def test_feature_maps_are_handed_on_a_few_at_a_time():
     params = backprop.init_params((16,), 3)
     broadcast = SimpleNamespace(broadcast=lambda value: SimpleNamespace(value=value))
