@@ -20,29 +20,73 @@ from pixelframe.functions import network
 PENALTY = 0.001
 #: How far the output layer may be from the minimum, and Newton steps at most.
 PRECISION, MAX_STEPS = 1e-8, 100
+#: Feature maps that a block reads at once.
+MAPS = 64
 
 
 def _per_size(frames: Iterator[pd.DataFrame], params: dict[str, np.ndarray]) -> Iterator[np.ndarray]:
-    """Scaled images of one size at a time, as many as fit."""
+    """Scaled images of one size at a time, as many as fit, or feature maps if there are some."""
     for frame in frames:
         for (h, w), part in frame.groupby(["height", "width"]):
+            if "maps" in part:
+                for start in range(0, len(part), MAPS):
+                    some = part["maps"].iloc[start:start + MAPS].tolist()
+                    yield np.stack(some).reshape(len(some), -1, int(h), int(w))
+                continue
             step = network.chunk_rows(params, int(h), int(w))
             for start in range(0, len(part), step):
                 yield network.images_to_array(part["pixels"].iloc[start:start + step].tolist(), 3, int(h), int(w))
 
 
+def block_inputs(images: DataFrame, params: dict[str, np.ndarray], b: int) -> DataFrame:
+    """What block ``b`` reads of each image, as (label, height, width, maps), so that earlier blocks run once for all later steps."""
+    sent = images.sparkSession.sparkContext.broadcast(params)
+
+    def maps(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for (h, w), part in frame.groupby(["height", "width"]):
+                step = network.chunk_rows(sent.value, int(h), int(w))
+                for start in range(0, len(part), step):
+                    some = part.iloc[start:start + step]
+                    x = network.images_to_array(some["pixels"].tolist(), 3, int(h), int(w))
+                    y = network.features_eval(x, sent.value, b - 1)
+                    yield pd.DataFrame({"label": some["label"].to_numpy(), "height": y.shape[2], "width": y.shape[3],
+                                        "maps": list(y.reshape(len(y), -1))})
+
+    return images.select("label", "height", "width", "pixels").mapInPandas(
+        maps, "label int, height int, width int, maps array<double>")
+
+
+def block_means(inputs: DataFrame, params: dict[str, np.ndarray], b: int) -> DataFrame:
+    """Channel means of block ``b``'s output from its ``block_inputs``, as (label, features)."""
+    sent = inputs.sparkSession.sparkContext.broadcast(params)
+
+    def means(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for (h, w), part in frame.groupby(["height", "width"]):
+                for start in range(0, len(part), MAPS):
+                    some = part.iloc[start:start + MAPS]
+                    x = np.stack(some["maps"].tolist()).reshape(len(some), -1, int(h), int(w))
+                    yield pd.DataFrame({"label": some["label"].to_numpy(),
+                                        "features": list(network.block_eval(x, sent.value, b).mean(axis=(2, 3)))})
+
+    return inputs.mapInPandas(means, "label int, features array<double>")
+
+
 def refresh_block(images: DataFrame, params: dict[str, np.ndarray], b: int) -> dict[str, np.ndarray]:
     """The model with block ``b``'s batch-norm mean and sample variance taken over all ``images``.
 
-    Both stay where there are fewer than two values.
+    Both stay where there are fewer than two values.  ``images`` may be the
+    ``block_inputs`` of the block.
     """
+    column = "maps" if "maps" in images.columns else "pixels"
     sent = images.sparkSession.sparkContext.broadcast(params)
 
     def sums(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total: dict[int, np.ndarray] = {}
         p = sent.value
         for x in _per_size(frames, p):
-            for l, y in enumerate(network.pooled_branches(network.features_eval(x, p, b - 1), p, b)):
+            for l, y in enumerate(network.pooled_branches(x if column == "maps" else network.features_eval(x, p, b - 1), p, b)):
                 # Taken from the stored mean, so that squares don't swallow a small variance.
                 y = y - p[f"block{b}.branch{l}.bn.running_mean"][:, None, None]
                 count = np.full(y.shape[1], y[:, 0].size)
@@ -50,7 +94,7 @@ def refresh_block(images: DataFrame, params: dict[str, np.ndarray], b: int) -> d
         yield pd.DataFrame([(l, c, *value) for l, values in total.items() for c, value in enumerate(values)],
                            columns=["branch", "channel", "n", "s", "q"])
 
-    rows = images.select("height", "width", "pixels").mapInPandas(
+    rows = images.select("height", "width", column).mapInPandas(
         sums, "branch int, channel int, n double, s double, q double").groupBy("branch", "channel").agg(
         F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("q").alias("q")).collect()  # a row per channel of the block
     out = {name: value.copy() if name.startswith(f"block{b}.") else value for name, value in params.items()}

@@ -129,9 +129,15 @@ def adapted(params: dict[str, np.ndarray], train: DataFrame) -> dict[str, np.nda
     blocks = network.block_numbers(params)
     if blocks:
         scoring.check_sides(train, params)
-    for b in blocks:
+    for b in blocks[:-1]:
         params = adaptation.refresh_block(train, params, b)
-    features = cut_lineage(scoring.image_features(train, params, ("label",)))
+    if blocks:  # the last block's input is small, and read twice
+        inputs = cut_lineage(adaptation.block_inputs(train, params, blocks[-1])) if len(blocks) > 1 else train
+        params = adaptation.refresh_block(inputs, params, blocks[-1])
+    if len(blocks) > 1:
+        features = cut_lineage(adaptation.block_means(inputs, params, blocks[-1]))
+    else:
+        features = cut_lineage(scoring.image_features(train, params, ("label",)))
     head = adaptation.solve_head(features, *params["head.weight"].shape)
     return params if head is None else {**params, "head.weight": head[:, :-1], "head.bias": head[:, -1]}
 

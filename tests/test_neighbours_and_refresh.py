@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
-from pixelframe.operators import neighbours
+from pixelframe.functions import backprop
+from pixelframe.operators import adaptation, neighbours, scoring
 from pixelframe.plans import models
 
 
@@ -31,3 +32,18 @@ def test_refreshed_model_is_published_only_if_better(spark, sf0001, scratch_dir)
     published = spark.read.parquet(f"{scratch_dir}/new/published").first().model_id
     assert published == ("mdl-head-rgb-new" if better else "mdl-head-rgb")
     assert {r.model_id for r in spark.read.parquet(f"{scratch_dir}/new/model").collect()} == {"mdl-head-rgb-new"}
+
+
+def test_last_block_reads_what_the_earlier_ones_put_out(spark):
+    """Statistics and features from stored block inputs equal those from the pixels."""
+    draw = np.random.default_rng(8)
+    rows = [(i, i % 10, h, w, draw.integers(0, 256, 3 * h * w).tolist()) for i, (h, w) in enumerate([(16, 16)] * 7 + [(8, 12)] * 3)]
+    images = spark.createDataFrame(rows, "image_id bigint, label int, height int, width int, pixels array<smallint>")
+    params = backprop.init_params((4, 5), 2)
+    inputs = adaptation.block_inputs(images, params, 2)
+    assert {len(r.maps) for r in inputs.collect()} == {4 * 8 * 8, 4 * 4 * 6}
+    want, found = (adaptation.refresh_block(source, params, 2) for source in (images, inputs))
+    assert all(np.allclose(found[name], value, rtol=1e-12) for name, value in want.items())
+    features = {r.label: r.features for r in adaptation.block_means(inputs, want, 2).collect()}
+    for r in scoring.image_features(images, want, ("label",)).collect():
+        assert np.allclose(features[r.label], r.features, rtol=1e-12)
