@@ -185,7 +185,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.min("id").alias("id"), F.first("nodes").alias("nodes"), F.first("tokens").alias("tokens")))
     groups = components(candidate_links(classes, node_rows))
     members = classes.select("id", "n").join(groups.withColumnRenamed("component", "grp"), "id")
-    blocks = with_blocks(members)
+    blocks = with_blocks(members).select("id", "blocks")
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
