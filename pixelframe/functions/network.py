@@ -29,6 +29,7 @@ POOL = 3
 POOL_STRIDE = 2
 POOL_PAD = 1
 BN_EPS = 1e-5
+MAX_CHUNK = 32
 
 _BLOCK_RE = re.compile(r"^block(\d+)\.")
 _BRANCH_RE = re.compile(r"^block(\d+)\.branch(\d+)\.")
@@ -186,7 +187,10 @@ def min_side(params: dict[str, np.ndarray]) -> int:
 
 def chunk_rows(params: dict[str, np.ndarray], height: int, width: int,
                budget_bytes: int = 32 * 1024 * 1024) -> int:
-    """Images per NumPy call so that what a block computes at once fits the budget."""
+    """Images per NumPy call so that what a block computes at once fits the budget.
+
+    More than MAX_CHUNK at a time only push each other out of the processor's cache.
+    """
     worst = 1
     h, w, c = height, width, 3
     for b in block_numbers(params):
@@ -195,7 +199,7 @@ def chunk_rows(params: dict[str, np.ndarray], height: int, width: int,
         worst = max(worst, 8 * (w - 1) * (KERNEL * KERNEL * c + (h - 1) * outputs * len(params[f"block{b}.gate.bias"])))
         c = outputs
         h, w = h // 2, w // 2
-    return max(1, min(512, budget_bytes // worst))
+    return max(1, min(MAX_CHUNK, budget_bytes // worst))
 
 
 def images_to_array(pixels, channels: int, height: int, width: int) -> np.ndarray:

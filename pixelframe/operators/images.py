@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelframe.functions.columns import (
-    NUM_CLASSES, channel_means as channel_means_col, normalised_split, scaled_tensor)
+    NUM_CLASSES, PIXEL_MAX, channel_means as channel_means_col, normalised_split, scaled_tensor)
 from pixelframe.operators.dedup import latest_per_key
 
 IMAGE_COLUMNS = ["image_id", "split", "label", "channels", "height", "width",
@@ -29,15 +29,21 @@ def invalid_reason() -> Column:
     px = F.col("pixels")
     expected = F.col("channels") * F.col("height") * F.col("width")
     split = normalised_split("split")
+    # Whole-array functions are compiled; a lambda called per pixel takes most of a scan's time.
+    # Looking for a value that isn't there gives null if the array has nulls.
+    has_null = F.array_contains(px, F.lit(-1).cast("smallint")).isNull()
+    # A lambda, over two names only, keeps all these checks from being fused into one
+    # method, in which the loops over pixels run three times as long.
+    known_split = F.exists(F.array(F.lit("train"), F.lit("test")), lambda name: name == split)
     return (
         F.when(px.isNull(), F.lit("null_pixels"))
         .when(F.col("channels") != IMAGE_CHANNELS, F.lit("channels"))
         .when((F.col("height") < MIN_SIDE) | (F.col("width") < MIN_SIDE), F.lit("too_small"))
         .when(F.size(px) != expected, F.lit("wrong_length"))
-        .when(~F.forall(px, lambda v: v.isNotNull() & v.between(0, 255)), F.lit("pixel_range"))
+        .when((F.array_min(px) < 0) | (F.array_max(px) > PIXEL_MAX) | has_null, F.lit("pixel_range"))
         .when(F.col("label").isNotNull()
               & ~F.col("label").between(0, NUM_CLASSES - 1), F.lit("bad_label"))
-        .when(split.isNull() | ~split.isin("train", "test"), F.lit("bad_split"))
+        .when(split.isNull() | ~known_split, F.lit("bad_split"))
     )
 
 

@@ -95,15 +95,17 @@ def _logits_col(valid: DataFrame, params: dict[str, np.ndarray]) -> Column:
 
 
 def _network_udf(params: dict[str, np.ndarray], spark, mode: str):
-    """pandas UDF (pixels, height, width) -> array<double> for one model."""
+    """pandas UDF (pixels, height, width) -> array<double> for one model (null without pixels)."""
     handle = spark.sparkContext.broadcast(params)
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
     def run(pixels: pd.Series, height: pd.Series, width: pd.Series) -> pd.Series:
         p = handle.value
         out = [None] * len(pixels)
-        shapes = pd.DataFrame({"h": height.to_numpy(), "w": width.to_numpy()})
-        for (h, w), idx in shapes.groupby(["h", "w"]).indices.items():
+        given = np.flatnonzero(pixels.notna())
+        shapes = pd.DataFrame({"h": height.to_numpy()[given], "w": width.to_numpy()[given]})
+        for (h, w), found in shapes.groupby(["h", "w"]).indices.items():
+            idx = given[found]
             step = network.chunk_rows(p, int(h), int(w))
             for start in range(0, len(idx), step):
                 part = idx[start:start + step]

@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from pixelframe.functions.columns import normalised_split
 from pixelframe.operators import images as image_ops
 from pixelframe.operators.dedup import latest_per_key
 from pixelframe.operators import scoring
@@ -243,23 +244,27 @@ PREDICTION_SCHEMA = ("image_id bigint, ingested_at timestamp, valid boolean, spl
 MERGE_EVERY = 16
 
 
+def scored_or_flagged(checked: DataFrame, params: dict[str, np.ndarray]) -> DataFrame:
+    """Checked images as prediction rows: valid ones scored, the others with their reason only.
+
+    Both kinds go through in one pass, so the images are shuffled and read once.
+    """
+    valid = F.col("reason").isNull()
+    emptied = checked.select(
+        "image_id", "ingested_at", "reason", valid.alias("valid"), F.when(valid, normalised_split("split")).alias("split"),
+        *[F.when(valid, F.col(c)).alias(c) for c in ("label", "channels", "height", "width", "pixels")])
+    scored = scoring.score_images(emptied, params, extra=("ingested_at", "valid", "reason"))
+    return scored.select("image_id", "ingested_at", "valid", "split", "label",
+                         F.when(F.col("valid"), F.col("logits")).alias("logits"), "prediction", "reason")
+
+
 def scoring_sink(out_dir: str, params: dict[str, np.ndarray]):
     """foreachBatch: score the newest row per image id of the micro-batch.
 
     Results are appended, and every MERGE_EVERY micro-batches merged into a table.
     """
     def write(rows: DataFrame, micro_batch: int) -> None:
-        checked = image_ops.checked_images(rows)
-        good = image_ops.valid_rows(checked)
-        scored = scoring.score_images(good, params, extra=("ingested_at",))
-        valid_part = scored.select("image_id", "ingested_at", F.lit(True).alias("valid"), "split",
-                                   "label", "logits", "prediction", F.lit(None).cast("string").alias("reason"))
-        bad_part = image_ops.quarantined_rows(checked).select(
-            "image_id", "ingested_at", F.lit(False).alias("valid"),
-            F.lit(None).cast("string").alias("split"), F.lit(None).cast("int").alias("label"),
-            F.lit(None).cast("array<double>").alias("logits"),
-            F.lit(None).cast("int").alias("prediction"), "reason")
-        append_sink(out_dir)(valid_part.unionByName(bad_part), micro_batch)
+        append_sink(out_dir)(scored_or_flagged(image_ops.checked_images(rows), params), micro_batch)
         if micro_batch % MERGE_EVERY == MERGE_EVERY - 1:
             merge_predictions(rows.sparkSession, out_dir, micro_batch)
     return write

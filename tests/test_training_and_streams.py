@@ -256,3 +256,31 @@ def test_epoch_batches_carry_the_prepared_tensors(spark, sf001):
         assert np.array_equal(np.asarray(r["tensor"]), np.asarray(prepared[image_id]["tensor"]))
         if r["split"] == "train":
             assert (r["batch_id"], r["batch_pos"]) == shuffled[image_id]
+
+
+@pytest.mark.parametrize("blocks", [(), (4,)])
+def test_images_of_a_micro_batch_are_read_once(spark, monkeypatch, blocks):
+    from pixelframe.functions import backprop
+    from pixelframe.streaming import jobs
+
+    def image(key, pixels, split="train", label=1, channels=3):  # made up, several of them broken on purpose
+        return key, split, label, channels, 8, 8, pixels, "cam", 0
+
+    good = [7] * 192
+    rows = [image(1, good), image(2, None), image(3, good[1:]), image(4, [*good[1:], None]), image(5, [-1, *good[1:]]),
+            image(6, [256, *good[1:]]), image(7, [None] * 192), image(8, good, " TEST\t", None), image(9, good, "other"),
+            image(10, good, None), image(11, good, label=10), image(12, [], channels=0), image(13, [0, 255] * 96)]
+    images = spark.createDataFrame(rows, "image_id bigint, split string, label int, channels int, height int, width int, "
+                                         "pixels array<smallint>, source string, t int")
+    written = []
+    monkeypatch.setattr(jobs, "append_sink", lambda out_dir: lambda df, micro_batch: written.append(df))
+    jobs.scoring_sink("unused", backprop.init_params(blocks, 3))(images.selectExpr("*", "timestamp_seconds(t) AS ingested_at"), 0)
+    got = {r["image_id"]: r for r in written[0].collect()}
+    assert {k: r["reason"] for k, r in got.items()} == {
+        1: None, 2: "null_pixels", 3: "wrong_length", 4: "pixel_range", 5: "pixel_range", 6: "pixel_range", 7: "pixel_range",
+        8: None, 9: "bad_split", 10: "bad_split", 11: "bad_label", 12: "channels", 13: None}
+    for r in got.values():
+        scored = r["reason"] is None
+        assert r["valid"] == scored == (r["logits"] is not None) == (r["prediction"] is not None) == (r["split"] is not None)
+    assert (got[8]["split"], got[8]["label"], got[1]["label"], got[11]["label"]) == ("test", None, 1, None)
+    assert written[0]._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
